@@ -23,6 +23,26 @@ def null_safe_equal(left: DataFrame, right: DataFrame, keys: list[str] | tuple[s
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str] | tuple[str, ...],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on `keys` with NULL matching NULL; the result keeps the left keys once.
+
+    The right side's keys are renamed first, so the join is unambiguous even
+    when both sides derive from the same plan.
+    """
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"_r_{k}")
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
+    out = left.join(r, cond, how)
+    if how in ("full", "full_outer", "outer", "right", "right_outer"):
+        out = out.select(*[F.coalesce(left[k], r[f"_r_{k}"]).alias(k) if k in keys else c
+                           for k, c in [(n, n) for n in left.columns]],
+                         *[c for c in r.columns if not c.startswith("_r_")])
+        return out
+    return out.drop(*[f"_r_{k}" for k in keys])
+
+
 def keep_first(df: DataFrame, keys: list[str] | tuple[str, ...],
                order: list[str] | tuple[str, ...]) -> DataFrame:
     """One row per key (NULLs equal): the lowest by `order`, ascending, NULL first.

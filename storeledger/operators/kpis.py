@@ -46,22 +46,23 @@ def employee_multiplicity(employees: DataFrame) -> DataFrame:
     return employees.groupBy(*EMPLOYEE_ATTRIBUTES).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def monthly_kpis(partials: DataFrame, mult: Column | None = None) -> list[Column]:
-    """KPI columns from seller-month partials, each partial sum scaled by `mult`."""
+def monthly_kpis(mult: Column | None = None) -> dict[str, Column]:
+    """KPI columns by name from seller-month partials, each partial sum scaled by `mult`."""
     m = F.lit(1) if mult is None else mult
 
     def scaled(c: str) -> Column:
         return F.col(c) * m
 
-    return [
-        F.col("hours_worked").alias("hours_worked"),
-        (F.col("sales") * m.cast("decimal(10,0)")).cast(TOTAL).alias("total_sales"),
-        ratio(F.col("kept_sales"), F.col("hours_worked")).alias("sales_per_hour"),
-        rate_or_zero(scaled("plans"), scaled("eligible")).alias("protection_attach_rate"),
-        ratio(scaled("memberships"), scaled("qty_lines"), scale=100, num_integral=True).alias("membership_attach"),
-        ratio(scaled("services"), scaled("qty_lines"), scale=100, num_integral=True).alias("service_attach_rate"),
-        ratio(scaled("returns"), scaled("qty_lines"), scale=100, num_integral=True).alias("returns_rate"),
-    ]
+    cols = {
+        "hours_worked": F.col("hours_worked"),
+        "total_sales": (F.col("sales") * m.cast("decimal(10,0)")).try_cast(TOTAL),
+        "sales_per_hour": ratio(F.col("kept_sales"), F.col("hours_worked")),
+        "protection_attach_rate": rate_or_zero(scaled("plans"), scaled("eligible")),
+        "membership_attach": ratio(scaled("memberships"), scaled("qty_lines"), scale=100, num_integral=True),
+        "service_attach_rate": ratio(scaled("services"), scaled("qty_lines"), scale=100, num_integral=True),
+        "returns_rate": ratio(scaled("returns"), scaled("qty_lines"), scale=100, num_integral=True),
+    }
+    return {k: v.alias(k) for k, v in cols.items()}
 
 
 def employee_monthly(lines: DataFrame, employees: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def employee_monthly(lines: DataFrame, employees: DataFrame) -> DataFrame:
     joined = partials.join(emp, "employee_id", "inner")
     return joined.select(
         *[F.col(c) for c in EMPLOYEE_MONTH_KEY],
-        *monthly_kpis(joined, F.col("_rows")),
+        *monthly_kpis(F.col("_rows")).values(),
     )
 
 

@@ -1,0 +1,116 @@
+"""The warehouse refresh: CSV exports → raw tables → clean tables → KPI views.
+
+The three layers live in separate namespaces (`bronze` raw text, `silver`
+clean and quarantine tables, `gold` KPI tables and their `vw_` views). Every
+table is replaced in full, so rerunning — also after a stopped or failed
+run — converges to the same tables without appended copies.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storeledger.operators import cleaning, kpis, trends
+from storeledger.plans import core
+from storeledger.session import scratch_path
+from storeledger.sources import csv_exports
+from storeledger.sources.warehouse import publish_view, refresh_table
+
+RAW_LAYER, CLEAN_LAYER, KPI_LAYER = "bronze", "silver", "gold"
+
+# KPI tables and the names under which they are published as SQL views.
+VIEW_NAMES = {
+    "employee_monthly": "vw_employee_monthly",
+    "product_performance": "vw_product_performance",
+    "coaching_targets": "vw_coaching_targets",
+    "employee_trend": "vw_employee_trend",
+    "employee_scorecard": "vw_employee_scorecard",
+    "department_summary": "vw_department_summary",
+    "store_monthly": "vw_store_monthly",
+}
+
+
+def load_raw_table(spark: SparkSession, csv_path: str, warehouse_dir: str, table: str,
+                   loader: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """Loads one CSV export into `bronze.<table>`, replacing it, and reads it back."""
+    return refresh_table(loader(spark, csv_path), RAW_LAYER, table, warehouse_dir)
+
+
+def load_raw_employees(spark: SparkSession, csv_path: str, warehouse_dir: str) -> DataFrame:
+    return load_raw_table(spark, csv_path, warehouse_dir, "raw_employees", csv_exports.load_raw_employees_csv)
+
+
+def load_raw_products(spark: SparkSession, csv_path: str, warehouse_dir: str) -> DataFrame:
+    return load_raw_table(spark, csv_path, warehouse_dir, "raw_products", csv_exports.load_raw_products_csv)
+
+
+def load_raw_transactions(spark: SparkSession, csv_path: str, warehouse_dir: str) -> DataFrame:
+    return load_raw_table(spark, csv_path, warehouse_dir, "raw_pos_transactions",
+                          csv_exports.load_raw_transactions_csv)
+
+
+def kpi_frames(lines: DataFrame, employees: DataFrame, monthly: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven KPI results from clean sales lines and employees."""
+    m = monthly if monthly is not None else kpis.employee_monthly(lines, employees)
+    return {
+        "employee_monthly": m,
+        "product_performance": kpis.product_performance(lines),
+        "coaching_targets": trends.coaching_targets(m),
+        "employee_trend": trends.employee_trend(m),
+        "employee_scorecard": trends.employee_scorecard(m),
+        "department_summary": kpis.department_summary(m),
+        "store_monthly": kpis.store_monthly(m),
+    }
+
+
+def publish_kpis(lines: DataFrame, employees: DataFrame, warehouse_dir: str) -> dict[str, str]:
+    """Stores the seven KPI tables in `gold` and publishes a `gold.vw_*` view over each.
+
+    The employee-month table is stored first and the other six read it back,
+    so the shared base is computed once.
+    """
+    m = refresh_table(kpis.employee_monthly(lines, employees), KPI_LAYER, "employee_monthly", warehouse_dir)
+    frames = kpi_frames(lines, employees, m)
+    spark = lines.sparkSession
+    views = {}
+    for name, view in VIEW_NAMES.items():
+        if name != "employee_monthly":
+            refresh_table(frames[name], KPI_LAYER, name, warehouse_dir)
+        views[name] = publish_view(spark, KPI_LAYER, view, f"`{KPI_LAYER}`.`{name}`")
+    return views
+
+
+def full_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
+    """Reruns the whole warehouse from the three CSV exports under `input_dir`.
+
+    Expects `raw_employees`, `raw_products` and `raw_pos_transactions` (a CSV
+    file or a folder of part files each) and writes all layers below
+    `warehouse_dir`. Returns the published whole-business monthly view.
+    """
+    import os
+    emp_raw = load_raw_employees(spark, os.path.join(input_dir, "raw_employees"), warehouse_dir)
+    prod_raw = load_raw_products(spark, os.path.join(input_dir, "raw_products"), warehouse_dir)
+    tx_raw = load_raw_transactions(spark, os.path.join(input_dir, "raw_pos_transactions"), warehouse_dir)
+    employees = refresh_table(cleaning.clean_employees(emp_raw), CLEAN_LAYER, "employees", warehouse_dir)
+    refresh_table(cleaning.quarantine_employees(emp_raw), CLEAN_LAYER, "employees_quarantine", warehouse_dir)
+    refresh_table(cleaning.clean_products(prod_raw), CLEAN_LAYER, "products", warehouse_dir)
+    refresh_table(cleaning.quarantine_products(prod_raw), CLEAN_LAYER, "products_quarantine", warehouse_dir)
+    lines = refresh_table(cleaning.clean_transactions(tx_raw), CLEAN_LAYER, "pos_transactions", warehouse_dir)
+    refresh_table(cleaning.quarantine_transactions(tx_raw), CLEAN_LAYER, "pos_transactions_quarantine",
+                  warehouse_dir)
+    views = publish_kpis(lines, employees, warehouse_dir)
+    return spark.table(views["store_monthly"])
+
+
+def publish_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publishes the seven KPI views from the raw tables and lists them with row counts.
+
+    Without `warehouse_dir` the KPI tables go to a fresh folder below the
+    session's shared checkpoint folder.
+    """
+    wh = warehouse_dir or scratch_path(spark, "warehouse")
+    views = publish_kpis(core.clean_lines(spark, data_dir), core.clean_staff(spark, data_dir), wh)
+    rows = [(VIEW_NAMES[name], spark.table(view).count()) for name, view in views.items()]
+    return spark.createDataFrame(rows, "view_name string, row_count bigint")

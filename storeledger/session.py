@@ -41,17 +41,28 @@ def shared_dir(spark: SparkSession) -> str:
     the setting is absent (a laptop or a test), a folder is created under the
     system temp area and recorded in the session so later calls agree.
     """
-    d = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    d = sc.getConf().get(_CHECKPOINT_KEY, None) or _LOCAL_FALLBACK.get(sc.applicationId)
     if not d:
         import tempfile
         d = tempfile.mkdtemp(prefix="storeledger-ckpt-")
-        spark.conf.set(_CHECKPOINT_KEY, d)
-    sc = spark.sparkContext
+        _LOCAL_FALLBACK[sc.applicationId] = d
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(d)
     return d
 
 
+# Fallback folders for sessions started without spark.checkpoint.dir, per application.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path below the shared folder for one job's output."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
