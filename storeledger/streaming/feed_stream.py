@@ -37,6 +37,7 @@ MONTHLY_DDL = (
     "sales_per_hour decimal(10,2), protection_attach_rate decimal(10,2), membership_attach decimal(10,2), "
     "service_attach_rate decimal(10,2), returns_rate decimal(10,2)"
 )
+_MONTHLY_FIELDS = [tuple(f.rsplit(" ", 1)) for f in MONTHLY_DDL.split(", ")]
 VERSIONS_DDL = schemas.CLEAN_TRANSACTIONS_DDL + ", received_at timestamp, feed_offset bigint"
 
 
@@ -113,7 +114,7 @@ class EmployeeMonthUpkeep:
         spark = self.base.sparkSession
         if path_exists(spark, os.path.join(self.result_dir, "_SUCCESS")):
             return
-        (employee_monthly(self.base, self.employees).write.mode("overwrite")
+        (employee_monthly(self.base, self.employees).withColumn("_live", F.lit(True)).write.mode("overwrite")
          .partitionBy(*PERIOD).parquet(self.result_dir))
 
     def _earlier_lines(self, batch_id: int) -> DataFrame:
@@ -140,14 +141,20 @@ class EmployeeMonthUpkeep:
                  .unionByName(join_null_safe(latest, touched, PERIOD, "left_semi")
                               .select(*schemas.RAW_TRANSACTION_COLUMNS)))
         staging = os.path.join(self.staging_dir, f"batch_id={batch_id}")
-        employee_monthly(lines, self.employees).write.mode("overwrite").parquet(staging)
-        (spark.read.schema(MONTHLY_DDL).parquet(staging).write.mode("overwrite")
+        rows = employee_monthly(lines, self.employees).withColumn("_live", F.lit(True))
+        # One marker row per touched period, so a period left without lines is
+        # still rewritten (to markers only) instead of keeping stale rows.
+        markers = touched.select(*[
+            F.col(c) if c in PERIOD else F.lit(None).cast(t).alias(c) for c, t in _MONTHLY_FIELDS
+        ], F.lit(False).alias("_live"))
+        rows.unionByName(markers).write.mode("overwrite").parquet(staging)
+        (spark.read.schema(MONTHLY_DDL + ", _live boolean").parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(self.result_dir))
 
     def read(self) -> DataFrame:
         spark = self.base.sparkSession
-        cols = [c.split()[0] for c in MONTHLY_DDL.split(", ")]
-        return spark.read.schema(MONTHLY_DDL).parquet(self.result_dir).select(*cols)
+        return (spark.read.schema(MONTHLY_DDL + ", _live boolean").parquet(self.result_dir)
+                .where(F.col("_live")).select(*[c for c, _ in _MONTHLY_FIELDS]))
 
 
 def streaming_employee_monthly(base: DataFrame, employees: DataFrame, source: str, state_dir: str,
