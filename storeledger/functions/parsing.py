@@ -55,10 +55,21 @@ def parse_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Colum
     return F.when(t.rlike(_NUMBER_TEXT), t.try_cast(f"decimal({precision},{scale})"))
 
 
+# Shape each date layout needs before it is worth trying: a layout is only
+# attempted on text that starts the way it must, which keeps the parser off
+# its slow failure path for the other layout.
+_LAYOUT_SHAPE = {"yyyy-M-d": r"^[0-9]{4}-", "d-M-yyyy": r"^[0-9]{1,2}-", "d/M/yyyy": r"^[0-9]{1,2}/"}
+
+
 def parse_date(c: Column | str, formats: tuple[str, ...]) -> Column:
     """The first layout that reads the trimmed text wins; invalid dates are NULL."""
     t = trimmed(c)
-    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
+    tries = []
+    for f in formats:
+        shape = _LAYOUT_SHAPE.get(f)
+        parsed = F.try_to_date(t, f)
+        tries.append(F.when(t.rlike(shape), parsed) if shape else parsed)
+    return F.coalesce(*tries)
 
 
 def strip_carriage_returns(c: Column | str) -> Column:

@@ -19,7 +19,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Reads one raw table, spread over the cluster's cores if the scan is thin.
+
+    A large table arrives in many files and row groups and scans in parallel
+    as is. A table stored as a few large row groups would otherwise parse on
+    a few cores only; such a scan is spread with a round-robin repartition,
+    which costs one small shuffle and never happens for a scan that already
+    has enough splits.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def raw_employees(spark: SparkSession, data_dir: str) -> DataFrame:
