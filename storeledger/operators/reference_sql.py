@@ -247,6 +247,297 @@ FROM ({CLEAN_TRANSACTIONS_SQL}) t
 GROUP BY product_id
 """
 
+
+def _rdiv_to(a: str, b: str, out: str) -> str:
+    """As _rdiv, landing in `out`."""
+    d = f"NULLIF({b}, 0)"
+    return (f"CAST(CAST(sign({a}) * sign({d}) * ((2 * abs({a}) + abs({d})) // (2 * abs({d}))) AS DECIMAL(38,0))"
+            f" * 0.01 AS {out})")
+
+
+_WITH_CLEAN = f"""WITH tx AS ({CLEAN_TRANSACTIONS_SQL}), emp AS ({CLEAN_EMPLOYEES_SQL}),
+m AS ({_EMPLOYEE_MONTHLY_BODY})"""
+_PROD = f"prod AS ({CLEAN_PRODUCTS_SQL})"
+
+STORE_LOCATION_MONTHLY_SQL = f"""
+{_WITH_CLEAN}
+SELECT {_STORE} AS store, year, month_num, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(DISTINCT employee_id) AS BIGINT) AS seller_count,
+       CAST(sum(sale_amount) AS DECIMAL(20,2)) AS total_sales,
+       COALESCE({_rdiv("10000 * CAST(sum(protection_plan_sold) AS HUGEINT)",
+                       "count(*) FILTER (WHERE protection_eligible = 'YES')")}, 0) AS protection_attach_rate,
+       {_rdiv("10000 * CAST(sum(is_return) AS HUGEINT)", "count(quantity)")} AS returns_rate
+FROM tx GROUP BY 1, 2, 3
+"""
+
+CATEGORY_MONTHLY_SQL = f"""
+{_WITH_CLEAN}, {_PROD},
+cat AS (SELECT product_id, min(category) AS category FROM prod GROUP BY product_id)
+SELECT t.year, t.month_num, c.category, CAST(count(DISTINCT t.product_id) AS BIGINT) AS product_count,
+       CAST(sum(t.sale_amount) AS DECIMAL(20,2)) AS total_sales, CAST(sum(t.quantity) AS BIGINT) AS total_quantity,
+       CAST(count(*) FILTER (WHERE t.protection_eligible = 'YES') AS BIGINT) AS eligible_lines,
+       CAST(sum(t.protection_plan_sold) AS BIGINT) AS protection_sold,
+       COALESCE({_rdiv("10000 * CAST(sum(t.protection_plan_sold) AS HUGEINT)",
+                       "count(*) FILTER (WHERE t.protection_eligible = 'YES')")}, 0) AS protection_attach_rate
+FROM tx t LEFT JOIN cat c ON t.product_id = c.product_id
+GROUP BY 1, 2, 3
+"""
+
+BRAND_MARGIN_MONTHLY_SQL = f"""
+{_WITH_CLEAN}, {_PROD},
+dim AS (SELECT product_id, brand, margin_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY product_name ASC NULLS FIRST, brand ASC NULLS FIRST,
+                                margin_pct ASC NULLS FIRST) AS rn FROM prod) WHERE rn = 1),
+g AS (
+  SELECT t.year, t.month_num, d.brand, sum(t.sale_amount) AS total_sales,
+         sum(t.sale_amount) FILTER (WHERE d.margin_pct IS NOT NULL) AS margin_sales,
+         CAST(sum(t.sale_amount * d.margin_pct * 10000) FILTER (WHERE d.margin_pct IS NOT NULL) AS HUGEINT) AS m4
+  FROM tx t LEFT JOIN dim d ON t.product_id = d.product_id GROUP BY 1, 2, 3),
+e AS (SELECT *, {_rdiv_to("m4", "10000", "DECIMAL(20,2)")} AS estimated_margin FROM g)
+SELECT year, month_num, brand, CAST(total_sales AS DECIMAL(20,2)) AS total_sales,
+       CAST(margin_sales AS DECIMAL(20,2)) AS margin_sales, estimated_margin,
+       {_rdiv("10000 * " + _hundredths("estimated_margin"), _hundredths("margin_sales"))} AS margin_rate
+FROM e
+"""
+
+TOP_SELLERS_PER_MONTH_SQL = f"""
+{_WITH_CLEAN}
+SELECT * FROM (
+  SELECT month_num, year, employee_id, first_name, last_name, employment_type, position, department, total_sales,
+         CAST(rank() OVER (PARTITION BY year, month_num ORDER BY total_sales DESC) AS INTEGER) AS sales_rank
+  FROM m WHERE year IS NOT NULL AND month_num IS NOT NULL AND total_sales IS NOT NULL)
+WHERE sales_rank <= 10
+"""
+
+TOP_PRODUCTS_PER_MONTH_SQL = f"""
+SELECT * FROM (
+  SELECT year, month_num, product_id, product_name, total_sales, total_quantity,
+         CAST(rank() OVER (PARTITION BY year, month_num ORDER BY total_sales DESC) AS INTEGER) AS sales_rank
+  FROM ({PRODUCT_PERFORMANCE_SQL}) p
+  WHERE year IS NOT NULL AND month_num IS NOT NULL AND product_id IS NOT NULL AND total_sales IS NOT NULL)
+WHERE sales_rank <= 10
+"""
+
+EMPLOYEE_ROLLING_THREE_MONTHS_SQL = f"""
+{_WITH_CLEAN}
+SELECT a.month_num, a.year, a.employee_id, a.first_name, a.last_name, a.employment_type, a.position, a.department,
+       a.total_sales, CAST(sum(b.total_sales) AS DECIMAL(20,2)) AS rolling_3m_sales,
+       CAST(count(*) AS INTEGER) AS months_present
+FROM m a JOIN m b
+  ON a.employee_id = b.employee_id AND a.first_name IS NOT DISTINCT FROM b.first_name
+ AND a.last_name IS NOT DISTINCT FROM b.last_name AND a.employment_type IS NOT DISTINCT FROM b.employment_type
+ AND a.position IS NOT DISTINCT FROM b.position AND a.department IS NOT DISTINCT FROM b.department
+ AND (a.year * 12 + a.month_num) - (b.year * 12 + b.month_num) BETWEEN 0 AND 2
+WHERE a.year IS NOT NULL AND a.month_num IS NOT NULL
+GROUP BY ALL
+"""
+
+STORE_YEAR_OVER_YEAR_SQL = f"""
+WITH s AS ({STORE_MONTHLY_SQL})
+SELECT c.year, c.month_num, c.store_total_sales, p.store_total_sales AS prior_year_sales,
+       CAST(c.store_total_sales - p.store_total_sales AS DECIMAL(20,2)) AS yoy_change,
+       {_rdiv("10000 * " + _hundredths("c.store_total_sales - p.store_total_sales"),
+              _hundredths("p.store_total_sales"))} AS yoy_pct
+FROM s c LEFT JOIN s p ON p.year = c.year - 1 AND p.month_num = c.month_num
+WHERE c.year IS NOT NULL AND c.month_num IS NOT NULL
+"""
+
+DEPARTMENT_MONTH_OVER_MONTH_SQL = f"""
+WITH d AS ({DEPARTMENT_SUMMARY_SQL}),
+l AS (SELECT *, lag(department_total_sales) OVER w AS prev_total_sales,
+             lag(avg_sales_per_hour) OVER w AS prev_avg_sales_per_hour
+      FROM d WINDOW w AS (PARTITION BY department ORDER BY year ASC NULLS FIRST, month_num ASC NULLS FIRST))
+SELECT year, month_num, department, department_total_sales, prev_total_sales,
+       CAST(department_total_sales - prev_total_sales AS DECIMAL(20,2)) AS chg_total_sales,
+       avg_sales_per_hour, prev_avg_sales_per_hour,
+       CAST(avg_sales_per_hour - prev_avg_sales_per_hour AS DECIMAL(10,2)) AS chg_avg_sales_per_hour,
+       CASE WHEN department_total_sales - prev_total_sales < 0 THEN 'Declining'
+            WHEN department_total_sales - prev_total_sales > 0 THEN 'Improving' ELSE 'Stable' END AS sales_trend
+FROM l
+"""
+
+DEPARTMENT_SHARE_OF_STORE_SQL = f"""
+WITH d AS ({DEPARTMENT_SUMMARY_SQL}), s AS ({STORE_MONTHLY_SQL})
+SELECT d.year, d.month_num, d.department, d.department_total_sales, s.store_total_sales,
+       {_rdiv("10000 * " + _hundredths("d.department_total_sales"), _hundredths("s.store_total_sales"))} AS share_pct
+FROM d LEFT JOIN s ON d.year IS NOT DISTINCT FROM s.year AND d.month_num IS NOT DISTINCT FROM s.month_num
+"""
+
+EMPLOYEE_TENURE_COHORTS_SQL = f"""
+{_WITH_CLEAN},
+j AS (SELECT t.year, t.month_num, t.employee_id, t.sale_amount, e.hire_date, make_date(t.year, t.month_num, 1) AS p
+      FROM tx t JOIN emp e ON t.employee_id = e.employee_id
+      WHERE t.year IS NOT NULL AND t.month_num IS NOT NULL)
+SELECT year, month_num,
+       CAST(CASE WHEN hire_date IS NULL OR hire_date > p THEN NULL ELSE date_sub('year', hire_date, p) END AS INTEGER)
+         AS tenure_years,
+       CAST(count(DISTINCT employee_id) AS BIGINT) AS employee_count,
+       CAST(sum(sale_amount) AS DECIMAL(20,2)) AS total_sales
+FROM j GROUP BY 1, 2, 3
+"""
+
+_LINKS = f"""links AS (SELECT DISTINCT employee_id, mgr AS manager_id FROM (
+  SELECT employee_id, {_int("replace(manager_id, chr(13), '')")} AS mgr FROM emp)
+  WHERE mgr IS NOT NULL AND mgr <> employee_id)"""
+
+MANAGER_TEAM_MONTHLY_SQL = f"""
+{_WITH_CLEAN}, {_LINKS}
+SELECT l.manager_id, m.year, m.month_num, CAST(count(DISTINCT m.employee_id) AS BIGINT) AS team_size,
+       CAST(sum(m.total_sales) AS DECIMAL(20,2)) AS team_total_sales, {_mean('m.sales_per_hour')} AS avg_sales_per_hour
+FROM m JOIN links l ON m.employee_id = l.employee_id
+GROUP BY 1, 2, 3
+"""
+
+PAYROLL_EFFICIENCY_SQL = f"""
+{_WITH_CLEAN},
+g AS (
+  SELECT t.month_num, t.year, t.employee_id, e.first_name, e.last_name, e.employment_type, e.position, e.department,
+         {_dec('e.hourly_rate')} AS hourly_rate, max(t.hours_worked) AS hours_worked,
+         CAST(sum(t.sale_amount) AS DECIMAL(20,2)) AS total_sales
+  FROM tx t JOIN emp e ON t.employee_id = e.employee_id GROUP BY ALL),
+w AS (SELECT *, CAST(hours_worked * hourly_rate AS DECIMAL(20,2)) AS wage_cost FROM g)
+SELECT *, {_rdiv("100 * " + _hundredths("total_sales"), _hundredths("wage_cost"))} AS sales_per_wage FROM w
+"""
+
+EMPLOYMENT_TYPE_MONTHLY_SQL = f"""
+{_WITH_CLEAN}
+SELECT year, month_num, {_norm('employment_type')} AS employment_type,
+       CAST(count(DISTINCT employee_id) AS BIGINT) AS employee_count,
+       CAST(sum(total_sales) AS DECIMAL(20,2)) AS total_sales, {_mean('sales_per_hour')} AS avg_sales_per_hour,
+       {_mean('protection_attach_rate')} AS avg_protection_attach_rate, {_mean('returns_rate')} AS avg_returns_rate
+FROM m GROUP BY 1, 2, 3
+"""
+
+ATTACH_FUNNEL_SQL = f"""
+{_WITH_CLEAN}
+SELECT t.year, t.month_num, e.department, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(*) FILTER (WHERE t.protection_eligible = 'YES') AS BIGINT) AS eligible_lines,
+       CAST(sum(t.protection_plan_sold) AS BIGINT) AS protection_sold,
+       CAST(count(*) FILTER (WHERE t.protection_plan_sold = 1 OR t.membership_sold = 1 OR t.service_sold = 1)
+            AS BIGINT) AS any_addon_lines,
+       {_rdiv("10000 * count(*) FILTER (WHERE t.protection_plan_sold = 1 OR t.membership_sold = 1 OR t.service_sold = 1)",
+              "count(*)")} AS any_addon_pct
+FROM tx t JOIN emp e ON t.employee_id = e.employee_id
+GROUP BY 1, 2, 3
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+SELECT store, CAST(isodow(sale_date) AS INTEGER) AS weekday, CAST(count(*) AS BIGINT) AS trading_days,
+       CAST(sum(total_sales) AS DECIMAL(20,2)) AS total_sales,
+       {_rdiv_to(_hundredths("sum(total_sales)"), "count(*)", "DECIMAL(20,2)")} AS avg_daily_sales
+FROM ({DAILY_STORE_SALES_SQL}) d GROUP BY 1, 2
+"""
+
+STORE_DEPARTMENT_CUBE_SQL = f"""
+{_WITH_CLEAN}
+SELECT t.year, t.month_num, {_STORE.replace('store', 't.store')} AS store, e.department,
+       grouping({_STORE.replace('store', 't.store')}) = 1 AS all_stores, grouping(e.department) = 1 AS all_departments,
+       CAST(count(*) AS BIGINT) AS line_count, CAST(sum(t.sale_amount) AS DECIMAL(20,2)) AS total_sales
+FROM tx t JOIN emp e ON t.employee_id = e.employee_id
+GROUP BY t.year, t.month_num, GROUPING SETS (({_STORE.replace('store', 't.store')}, e.department),
+         ({_STORE.replace('store', 't.store')}), (e.department), ())
+"""
+
+DUPLICATE_TRANSACTION_GROUPS_SQL = f"""
+WITH typed AS ({_TX_TYPED}),
+valid AS (SELECT * FROM typed WHERE employee_id IS NOT NULL AND sale_amount IS NOT NULL AND sale_amount <> 0),
+v AS (SELECT record_id, employee_id, sale_date, product_id, count(*) AS n FROM valid GROUP BY ALL)
+SELECT record_id, employee_id, sale_date, product_id, CAST(sum(n) AS BIGINT) AS line_count,
+       CAST(count(*) AS BIGINT) AS version_count, count(*) > 1 AS conflicting
+FROM (SELECT record_id, employee_id, sale_date, product_id, year, month_num, month_name, hours_worked, product_name,
+             sale_amount, quantity, protection_eligible, protection_plan_sold, membership_sold, service_sold,
+             is_return, store, count(*) AS n FROM valid GROUP BY ALL) x
+GROUP BY record_id, employee_id, sale_date, product_id
+HAVING sum(n) >= 2
+"""
+
+PERIOD_DATE_MISMATCH_SQL = f"""
+SELECT year, month_num, CAST(year(sale_date) AS INTEGER) AS sale_year, CAST(month(sale_date) AS INTEGER) AS sale_month,
+       CAST(count(*) AS BIGINT) AS line_count, CAST(sum(sale_amount) AS DECIMAL(20,2)) AS total_sales
+FROM ({CLEAN_TRANSACTIONS_SQL}) t
+WHERE year IS NOT NULL AND month_num IS NOT NULL AND sale_date IS NOT NULL
+  AND (year <> year(sale_date) OR month_num <> month(sale_date))
+GROUP BY 1, 2, 3, 4
+"""
+
+SHARED_EMPLOYEE_IDS_SQL = f"""
+{_WITH_CLEAN}
+SELECT e.employee_id, CAST(e.n AS BIGINT) AS row_count,
+       CAST((SELECT count(*) FROM tx WHERE tx.employee_id = e.employee_id) AS BIGINT) AS line_count
+FROM (SELECT employee_id, count(*) AS n FROM emp GROUP BY 1 HAVING count(*) >= 2) e
+"""
+
+DEPARTMENT_VALUE_MAP_SQL = f"""
+SELECT department AS raw_department,
+       CASE WHEN {_norm('department')} LIKE '%APLL%' THEN 'APPLIANCES'
+            WHEN {_norm('department')} LIKE '%MOBL%' THEN 'MOBILE' ELSE {_norm('department')} END AS department,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM raw_employees GROUP BY raw_department
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH f AS (SELECT {_STORE} AS store, {_date('sale_date', '%d/%m/%Y')} AS d, received_at FROM raw_pos_feed),
+g AS (SELECT store, d, CAST(floor((epoch_us(received_at) - epoch_us(CAST(d AS TIMESTAMP))) / 86400000000.0)
+                           AS INTEGER) AS delay FROM f WHERE d IS NOT NULL)
+SELECT store, CAST(year(d) AS INTEGER) AS sale_year, CAST(month(d) AS INTEGER) AS sale_month,
+       CAST(count(*) AS BIGINT) AS line_count, CAST(count(*) FILTER (WHERE delay >= 2) AS BIGINT) AS late_lines,
+       max(delay) AS max_delay_days
+FROM g GROUP BY 1, 2, 3
+"""
+
+FEED_FILE_AUDIT_SQL = f"""
+WITH f AS (
+  SELECT *, min(feed_offset) OVER (PARTITION BY record_id, employee_id, year, month_num, month_name, sale_date,
+         hours_worked, product_id, product_name, sale_amount, quantity, protection_eligible, protection_plan_sold,
+         membership_sold, service_sold, is_return, store) AS first_of_content
+  FROM raw_pos_feed)
+SELECT source_file, CAST(count(*) AS BIGINT) AS row_count, min(feed_offset) AS first_offset,
+       max(feed_offset) AS last_offset, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       CAST(count(*) FILTER (WHERE {_int('employee_id')} IS NULL OR {_dec('sale_amount')} IS NULL
+                                OR {_dec('sale_amount')} = 0) AS BIGINT) AS rejected_rows,
+       CAST(count(*) FILTER (WHERE feed_offset > first_of_content) AS BIGINT) AS resent_rows
+FROM f GROUP BY source_file
+"""
+
+_FEED_TYPED = _TX_TYPED.replace("FROM raw_pos_transactions", "FROM raw_pos_feed").replace(
+    "SELECT ", "SELECT received_at, feed_offset, ", 1)
+
+MERGE_FEED_INTO_TRANSACTIONS_SQL = f"""
+WITH base AS ({CLEAN_TRANSACTIONS_SQL}),
+fv AS (SELECT * FROM ({_FEED_TYPED}) x WHERE employee_id IS NOT NULL AND sale_amount IS NOT NULL AND sale_amount <> 0),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id, employee_id, sale_date, product_id
+                                     ORDER BY received_at DESC, feed_offset DESC) AS rn FROM fv) WHERE rn = 1)
+SELECT b.*, CAST(NULL AS TIMESTAMP) AS received_at, CAST(NULL AS BIGINT) AS feed_offset FROM base b
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.record_id IS NOT DISTINCT FROM b.record_id
+  AND l.employee_id IS NOT DISTINCT FROM b.employee_id AND l.sale_date IS NOT DISTINCT FROM b.sale_date
+  AND l.product_id IS NOT DISTINCT FROM b.product_id)
+UNION ALL
+SELECT record_id, employee_id, year, month_num, month_name, sale_date, hours_worked, product_id, product_name,
+       sale_amount, quantity, protection_eligible, protection_plan_sold, membership_sold, service_sold, is_return,
+       store, received_at, feed_offset FROM latest
+"""
+
+EMPLOYEE_PEER_RANKS_SQL = f"""
+{_WITH_CLEAN}
+SELECT month_num, year, employee_id, first_name, last_name, employment_type, position, department,
+       CAST({_peer_rank('sales_per_hour')} AS DOUBLE) AS sales_per_hour_rank,
+       CAST({_peer_rank('protection_attach_rate')} AS DOUBLE) AS protection_attach_rate_rank,
+       CAST({_peer_rank('membership_attach')} AS DOUBLE) AS membership_attach_rank,
+       CAST({_peer_rank('service_attach_rate')} AS DOUBLE) AS service_attach_rate_rank,
+       CAST({_peer_rank('returns_rate')} AS DOUBLE) AS returns_rate_rank,
+       CAST({_peer_rank('total_sales')} AS DOUBLE) AS total_sales_rank
+FROM m
+"""
+
+EMPLOYEE_MONTH_GAPS_SQL = f"""
+{_WITH_CLEAN},
+p AS (SELECT DISTINCT employee_id, year * 12 + month_num - 1 AS idx FROM m WHERE year IS NOT NULL AND month_num IS NOT NULL)
+SELECT employee_id, CAST(min(idx) // 12 AS INTEGER) AS first_year, CAST(min(idx) % 12 + 1 AS INTEGER) AS first_month,
+       CAST(max(idx) // 12 AS INTEGER) AS last_year, CAST(max(idx) % 12 + 1 AS INTEGER) AS last_month,
+       CAST(count(*) AS INTEGER) AS months_recorded, CAST(max(idx) - min(idx) + 1 - count(*) AS INTEGER) AS months_missing
+FROM p GROUP BY employee_id
+"""
+
 # Oracle SQL by the name of the job it checks.
 ORACLE_SQL = {
     "clean_employees": CLEAN_EMPLOYEES_SQL,
@@ -261,4 +552,29 @@ ORACLE_SQL = {
     "orphan_sales": ORPHAN_SALES_SQL,
     "daily_store_sales": DAILY_STORE_SALES_SQL,
     "returns_by_product": RETURNS_BY_PRODUCT_SQL,
+    "store_location_monthly": STORE_LOCATION_MONTHLY_SQL,
+    "category_monthly": CATEGORY_MONTHLY_SQL,
+    "brand_margin_monthly": BRAND_MARGIN_MONTHLY_SQL,
+    "top_sellers_per_month": TOP_SELLERS_PER_MONTH_SQL,
+    "top_products_per_month": TOP_PRODUCTS_PER_MONTH_SQL,
+    "employee_rolling_three_months": EMPLOYEE_ROLLING_THREE_MONTHS_SQL,
+    "store_year_over_year": STORE_YEAR_OVER_YEAR_SQL,
+    "department_month_over_month": DEPARTMENT_MONTH_OVER_MONTH_SQL,
+    "department_share_of_store": DEPARTMENT_SHARE_OF_STORE_SQL,
+    "employee_tenure_cohorts": EMPLOYEE_TENURE_COHORTS_SQL,
+    "manager_team_monthly": MANAGER_TEAM_MONTHLY_SQL,
+    "payroll_efficiency": PAYROLL_EFFICIENCY_SQL,
+    "employment_type_monthly": EMPLOYMENT_TYPE_MONTHLY_SQL,
+    "attach_funnel": ATTACH_FUNNEL_SQL,
+    "weekday_profile": WEEKDAY_PROFILE_SQL,
+    "store_department_cube": STORE_DEPARTMENT_CUBE_SQL,
+    "duplicate_transaction_groups": DUPLICATE_TRANSACTION_GROUPS_SQL,
+    "period_date_mismatch": PERIOD_DATE_MISMATCH_SQL,
+    "shared_employee_ids": SHARED_EMPLOYEE_IDS_SQL,
+    "department_value_map": DEPARTMENT_VALUE_MAP_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "feed_file_audit": FEED_FILE_AUDIT_SQL,
+    "merge_feed_into_transactions": MERGE_FEED_INTO_TRANSACTIONS_SQL,
+    "employee_peer_ranks": EMPLOYEE_PEER_RANKS_SQL,
+    "employee_month_gaps": EMPLOYEE_MONTH_GAPS_SQL,
 }
