@@ -73,10 +73,22 @@ def approx_top_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
         *PERIOD, "product_id", F.col("est_line_count").cast("bigint"), "month_lines")
 
 
-def sampled_monthly_sales_estimate(lines: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
+    """Each row kept independently with probability `fraction`, decided by a hash of its content.
+
+    Unlike a sampler that draws per row in partition order, the decision for
+    a row does not depend on where or in which order it arrives, so a task
+    recomputed after an executor loss keeps exactly the same rows.
+    """
+    scale = 1 << 30
+    u = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)), F.lit(scale))
+    return df.where(u < F.lit(int(fraction * scale)))
+
+
+def sampled_monthly_sales_estimate(lines: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """Monthly business sales estimated from a Bernoulli sample of lines."""
     t = lines.where(F.col("year").isNotNull() & F.col("month_num").isNotNull())
-    s = t.sample(withReplacement=False, fraction=fraction, seed=seed)
+    s = bernoulli_sample(t, fraction, seed)
     return s.groupBy(*PERIOD).agg(
         F.count(F.lit(1)).cast("bigint").alias("sampled_lines"),
         (F.sum("sale_amount") / F.lit(fraction)).try_cast(TOTAL).alias("est_total_sales"),

@@ -220,3 +220,12 @@ def test_feed_merge_matches_python(spark, data_root):
         assert got[k].feed_offset == r.feed_offset and got[k].sale_amount == r.sale_amount
     again = feed_ops.merge_feed(merged.drop("received_at", "feed_offset"), tables.raw_feed(spark, d))
     assert again.exceptAll(merged).count() == 0
+
+
+def test_sample_is_a_stable_tenth(spark, sf001):
+    lines = core.clean_lines(spark, sf001).where("year is not null and month_num is not null")
+    a = approximate.sampled_monthly_sales_estimate(lines)
+    b = approximate.sampled_monthly_sales_estimate(lines.repartition(7))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    share = a.agg(F.sum("sampled_lines")).first()[0] / lines.count()
+    assert 0.09 <= share <= 0.11
