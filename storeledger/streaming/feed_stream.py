@@ -103,22 +103,44 @@ class EmployeeMonthUpkeep:
     """
 
     def __init__(self, base: DataFrame, employees: DataFrame, state_dir: str):
-        self.base = base
-        self.employees = employees
+        self.spark = base.sparkSession
+        self._base_source = base
+        self._employee_source = employees
+        self.base_dir = os.path.join(state_dir, "base_lines")
+        self.employee_dir = os.path.join(state_dir, "employees")
         self.versions_dir = os.path.join(state_dir, "versions")
         self.result_dir = os.path.join(state_dir, "employee_monthly")
         self.staging_dir = os.path.join(state_dir, "staging")
 
+    @property
+    def base(self) -> DataFrame:
+        """The main export's clean lines, stored once and partitioned by sales period."""
+        return (self.spark.read.schema(schemas.CLEAN_TRANSACTIONS_DDL).parquet(self.base_dir)
+                .select(*schemas.RAW_TRANSACTION_COLUMNS))
+
+    @property
+    def employees(self) -> DataFrame:
+        return self.spark.read.schema(schemas.CLEAN_EMPLOYEES_DDL).parquet(self.employee_dir)
+
     def initialise(self) -> None:
-        """Writes the starting table from the main export unless it exists."""
-        spark = self.base.sparkSession
-        if path_exists(spark, os.path.join(self.result_dir, "_SUCCESS")):
+        """Stores the starting lines, employees and employee-month table unless present.
+
+        Batches then read these stored tables: the cleaning of the main export
+        runs once, and a batch reads base lines only for the periods it touches
+        (partition pruning) plus the sale-key columns it needs to find replaced
+        lines.
+        """
+        if not path_exists(self.spark, os.path.join(self.base_dir, "_SUCCESS")):
+            self._base_source.write.mode("overwrite").partitionBy(*PERIOD).parquet(self.base_dir)
+        if not path_exists(self.spark, os.path.join(self.employee_dir, "_SUCCESS")):
+            self._employee_source.write.mode("overwrite").parquet(self.employee_dir)
+        if path_exists(self.spark, os.path.join(self.result_dir, "_SUCCESS")):
             return
         (employee_monthly(self.base, self.employees).withColumn("_live", F.lit(True)).write.mode("overwrite")
          .partitionBy(*PERIOD).parquet(self.result_dir))
 
     def _earlier_lines(self, batch_id: int) -> DataFrame:
-        spark = self.base.sparkSession
+        spark = self.spark
         earlier = (spark.read.schema(VERSIONS_DDL + ", batch_id long").parquet(self.versions_dir)
                    .where(F.col("batch_id") < batch_id).drop("batch_id"))
         return earlier
@@ -152,7 +174,7 @@ class EmployeeMonthUpkeep:
          .option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(self.result_dir))
 
     def read(self) -> DataFrame:
-        spark = self.base.sparkSession
+        spark = self.spark
         return (spark.read.schema(MONTHLY_DDL + ", _live boolean").parquet(self.result_dir)
                 .where(F.col("_live")).select(*[c for c, _ in _MONTHLY_FIELDS]))
 
