@@ -538,6 +538,88 @@ SELECT employee_id, CAST(min(idx) // 12 AS INTEGER) AS first_year, CAST(min(idx)
 FROM p GROUP BY employee_id
 """
 
+def _scorecard_history(x: str, typ: str, lower_is_better: bool = False) -> str:
+    best, worst = ("min", "max") if lower_is_better else ("max", "min")
+    avg = _rdiv_to(f"CAST(sum({x}) OVER e * 100 AS HUGEINT)", f"count({x}) OVER e", typ)
+    return (f"{avg} AS avg_{x}, CAST({best}({x}) OVER e AS {typ}) AS best_{x}, "
+            f"CAST({worst}({x}) OVER e AS {typ}) AS worst_{x}")
+
+
+_SCORE_METRICS = (("total_sales", "DECIMAL(20,2)"), ("sales_per_hour", "DECIMAL(10,2)"),
+                  ("protection_attach_rate", "DECIMAL(10,2)"), ("membership_attach", "DECIMAL(10,2)"),
+                  ("service_attach_rate", "DECIMAL(10,2)"), ("returns_rate", "DECIMAL(10,2)"))
+
+EMPLOYEE_SCORECARD_SQL = f"""
+WITH m AS ({_EMPLOYEE_MONTHLY_BODY}),
+h AS (
+  SELECT *, count(*) OVER e AS months_recorded,
+         row_number() OVER (PARTITION BY employee_id ORDER BY year DESC NULLS LAST, month_num DESC NULLS LAST,
+                            first_name DESC NULLS LAST, last_name DESC NULLS LAST,
+                            employment_type DESC NULLS LAST, position DESC NULLS LAST,
+                            department DESC NULLS LAST) AS latest,
+         lag(total_sales) OVER ({_HISTORY}) AS prev_total_sales,
+         lag(sales_per_hour) OVER ({_HISTORY}) AS prev_sales_per_hr,
+         lag(protection_attach_rate) OVER ({_HISTORY}) AS prev_protection_attach_rate,
+         lag(service_attach_rate) OVER ({_HISTORY}) AS prev_service_attach_rate,
+         lag(membership_attach) OVER ({_HISTORY}) AS prev_membership_attach,
+         lag(returns_rate) OVER ({_HISTORY}) AS prev_returns_rate,
+         {', '.join(_scorecard_history(x, t, x == 'returns_rate') for x, t in _SCORE_METRICS)}
+  FROM m WINDOW e AS (PARTITION BY employee_id)),
+c AS (
+  SELECT *, CAST(total_sales - prev_total_sales AS DECIMAL(20,2)) AS chg_total_sales,
+         CAST(sales_per_hour - prev_sales_per_hr AS DECIMAL(10,2)) AS chg_sales_per_hour,
+         CAST(protection_attach_rate - prev_protection_attach_rate AS DECIMAL(10,2)) AS chg_protection_attach_rate,
+         CAST(service_attach_rate - prev_service_attach_rate AS DECIMAL(10,2)) AS chg_service_attach_rate,
+         CAST(membership_attach - prev_membership_attach AS DECIMAL(10,2)) AS chg_membership_attach,
+         CAST(returns_rate - prev_returns_rate AS DECIMAL(10,2)) AS chg_returns_rate
+  FROM h WHERE latest = 1)
+SELECT employee_id, first_name, last_name, department, position, employment_type, year AS latest_year,
+       month_num AS latest_month_num, hours_worked, total_sales, sales_per_hour, protection_attach_rate,
+       membership_attach, service_attach_rate, returns_rate, prev_total_sales, chg_total_sales, prev_sales_per_hr,
+       chg_sales_per_hour, prev_protection_attach_rate, chg_protection_attach_rate, prev_service_attach_rate,
+       chg_service_attach_rate, prev_membership_attach, chg_membership_attach, prev_returns_rate, chg_returns_rate,
+       CAST(months_recorded AS BIGINT) AS months_recorded,
+       {', '.join(f'avg_{x}, best_{x}, worst_{x}' for x, _ in _SCORE_METRICS)},
+       CASE WHEN (CASE WHEN COALESCE(chg_sales_per_hour, 0) > 0 THEN 1 ELSE 0 END
+                + CASE WHEN COALESCE(chg_protection_attach_rate, 0) > 0 THEN 1 ELSE 0 END
+                + CASE WHEN COALESCE(chg_service_attach_rate, 0) > 0 THEN 1 ELSE 0 END) >= 2 THEN 'Improving'
+            WHEN (CASE WHEN COALESCE(chg_sales_per_hour, 0) < 0 THEN 1 ELSE 0 END
+                + CASE WHEN COALESCE(chg_protection_attach_rate, 0) < 0 THEN 1 ELSE 0 END
+                + CASE WHEN COALESCE(chg_service_attach_rate, 0) < 0 THEN 1 ELSE 0 END) >= 2 THEN 'Declining'
+            ELSE 'Stable / Mixed' END AS overall_trend
+FROM c
+"""
+
+COACHING_STREAKS_SQL = f"""
+WITH f AS (SELECT DISTINCT employee_id, year * 12 + month_num - 1 AS idx FROM ({COACHING_TARGETS_SQL}) x
+           WHERE year IS NOT NULL AND month_num IS NOT NULL),
+g AS (SELECT *, idx - row_number() OVER (PARTITION BY employee_id ORDER BY idx) AS grp FROM f)
+SELECT employee_id, CAST(min(idx) // 12 AS INTEGER) AS start_year, CAST(min(idx) % 12 + 1 AS INTEGER) AS start_month,
+       CAST(max(idx) // 12 AS INTEGER) AS end_year, CAST(max(idx) % 12 + 1 AS INTEGER) AS end_month,
+       CAST(count(*) AS INTEGER) AS streak_months
+FROM g GROUP BY employee_id, grp
+"""
+
+RECONCILE_TOTALS_SQL = f"""
+{_WITH_CLEAN},
+s AS (SELECT year, month_num, CAST(sum(total_sales) AS DECIMAL(20,2)) AS store_total_sales FROM m GROUP BY 1, 2),
+d AS (SELECT year, month_num, CAST(sum(total_sales) AS DECIMAL(20,2)) AS department_total_sum FROM m GROUP BY 1, 2),
+ids AS (SELECT employee_id, count(*) AS n FROM emp GROUP BY 1),
+l AS (SELECT t.year, t.month_num, t.sale_amount, i.n FROM tx t LEFT JOIN ids i ON t.employee_id = i.employee_id),
+p AS (SELECT year, month_num, CAST(sum(sale_amount) AS DECIMAL(20,2)) AS product_total_sum,
+             CAST(COALESCE(sum(sale_amount) FILTER (WHERE n IS NULL), 0) AS DECIMAL(20,2)) AS orphan_sales,
+             CAST(COALESCE(sum(sale_amount * (n - 1)) FILTER (WHERE n >= 2), 0) AS DECIMAL(20,2)) AS fanout_sales
+      FROM l GROUP BY 1, 2)
+SELECT s.year, s.month_num, s.store_total_sales, COALESCE(d.department_total_sum, 0) AS department_total_sum,
+       COALESCE(p.product_total_sum, 0) AS product_total_sum, COALESCE(p.orphan_sales, 0) AS orphan_sales,
+       COALESCE(p.fanout_sales, 0) AS fanout_sales,
+       COALESCE(d.department_total_sum IS NOT DISTINCT FROM s.store_total_sales
+         AND (COALESCE(p.product_total_sum, 0) - COALESCE(p.orphan_sales, 0) + COALESCE(p.fanout_sales, 0))
+             IS NOT DISTINCT FROM s.store_total_sales, FALSE) AS balanced
+FROM s LEFT JOIN d ON s.year IS NOT DISTINCT FROM d.year AND s.month_num IS NOT DISTINCT FROM d.month_num
+       LEFT JOIN p ON s.year IS NOT DISTINCT FROM p.year AND s.month_num IS NOT DISTINCT FROM p.month_num
+"""
+
 # Oracle SQL by the name of the job it checks.
 ORACLE_SQL = {
     "clean_employees": CLEAN_EMPLOYEES_SQL,
@@ -577,4 +659,7 @@ ORACLE_SQL = {
     "merge_feed_into_transactions": MERGE_FEED_INTO_TRANSACTIONS_SQL,
     "employee_peer_ranks": EMPLOYEE_PEER_RANKS_SQL,
     "employee_month_gaps": EMPLOYEE_MONTH_GAPS_SQL,
+    "employee_scorecard": EMPLOYEE_SCORECARD_SQL,
+    "coaching_streaks": COACHING_STREAKS_SQL,
+    "reconcile_totals": RECONCILE_TOTALS_SQL,
 }
