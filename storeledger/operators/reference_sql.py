@@ -620,6 +620,146 @@ FROM s LEFT JOIN d ON s.year IS NOT DISTINCT FROM d.year AND s.month_num IS NOT
        LEFT JOIN p ON s.year IS NOT DISTINCT FROM p.year AND s.month_num IS NOT DISTINCT FROM p.month_num
 """
 
+_LINE_COLS = ("record_id, employee_id, year, month_num, month_name, sale_date, hours_worked, product_id, "
+              "product_name, sale_amount, quantity, protection_eligible, protection_plan_sold, membership_sold, "
+              "service_sold, is_return, store")
+
+FEED_INGEST_EXACTLY_ONCE_SQL = f"""
+SELECT min(feed_offset) AS first_offset, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       CAST(count(*) AS BIGINT) AS copies, {_LINE_COLS}
+FROM raw_pos_feed GROUP BY {_LINE_COLS}
+"""
+
+_FEED_LATEST = f"""
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id, employee_id, sale_date, product_id
+                                 ORDER BY received_at DESC, feed_offset DESC) AS rn
+    FROM ({_FEED_TYPED}) x
+    WHERE employee_id IS NOT NULL AND sale_amount IS NOT NULL AND sale_amount <> 0)
+  WHERE rn = 1
+"""
+
+STREAMING_CLEAN_FEED_SQL = f"SELECT {_LINE_COLS}, received_at, feed_offset FROM ({_FEED_LATEST}) f"
+
+STREAMING_STORE_DAILY_SQL = f"""
+SELECT {_STORE} AS store, sale_date, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(sum(sale_amount) AS DECIMAL(20,2)) AS total_sales,
+       CAST(count(*) FILTER (WHERE is_return = 1) AS BIGINT) AS return_lines
+FROM ({_FEED_LATEST}) f WHERE sale_date IS NOT NULL GROUP BY 1, 2
+"""
+
+_MERGED_LINES = f"SELECT {_LINE_COLS} FROM ({MERGE_FEED_INTO_TRANSACTIONS_SQL}) mg"
+
+STREAMING_EMPLOYEE_MONTHLY_SQL = _EMPLOYEE_MONTHLY_BODY.replace(
+    f"FROM ({CLEAN_TRANSACTIONS_SQL}) t JOIN", f"FROM ({_MERGED_LINES}) t JOIN")
+
+_MONTH_KEY = ("month_num", "year", "employee_id", "first_name", "last_name", "employment_type", "position",
+              "department")
+_MONTH_MEASURES = ("hours_worked", "total_sales", "sales_per_hour", "protection_attach_rate", "membership_attach",
+                   "service_attach_rate", "returns_rate")
+
+RESTATED_EMPLOYEE_MONTHS_SQL = f"""
+WITH b AS ({_EMPLOYEE_MONTHLY_BODY}), a AS ({STREAMING_EMPLOYEE_MONTHLY_SQL}),
+j AS (SELECT {', '.join(f'COALESCE(b.{k}, a.{k}) AS {k}' for k in _MONTH_KEY)},
+             b.employee_id IS NULL AS only_after, a.employee_id IS NULL AS only_before,
+             {' AND '.join(f'b.{x} IS NOT DISTINCT FROM a.{x}' for x in _MONTH_MEASURES)} AS same,
+             b.total_sales AS old_total_sales, a.total_sales AS new_total_sales
+      FROM b FULL OUTER JOIN a ON {' AND '.join(f'b.{k} IS NOT DISTINCT FROM a.{k}' for k in _MONTH_KEY)})
+SELECT {', '.join(_MONTH_KEY)},
+       CASE WHEN only_after THEN 'added' WHEN only_before THEN 'removed' ELSE 'changed' END AS change_kind,
+       old_total_sales, new_total_sales
+FROM j WHERE only_after OR only_before OR NOT same
+"""
+
+PRODUCT_NAME_CONFLICTS_SQL = f"""
+SELECT product_id, CAST(count(DISTINCT product_name) AS BIGINT) AS name_count,
+       list_sort(list(DISTINCT product_name) FILTER (WHERE product_name IS NOT NULL)) AS names,
+       CAST(count(*) AS BIGINT) AS line_count
+FROM ({CLEAN_TRANSACTIONS_SQL}) t WHERE product_id IS NOT NULL
+GROUP BY product_id HAVING count(DISTINCT product_name) >= 2
+"""
+
+PRODUCT_NAME_VARIANTS_SQL = f"""
+SELECT upper(regexp_replace(trim(product_name, ' '), ' +', ' ', 'g')) AS canonical_name,
+       CAST(count(DISTINCT product_name) AS BIGINT) AS variant_count,
+       list_sort(list(DISTINCT {_int('product_id')}) FILTER (WHERE {_int('product_id')} IS NOT NULL)) AS product_ids,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM raw_products WHERE product_name IS NOT NULL
+GROUP BY 1
+HAVING count(DISTINCT product_name) >= 2 OR count(DISTINCT {_int('product_id')}) >= 2
+"""
+
+
+def _audit(table: str, column: str, parsed: str) -> str:
+    missing = f"({column} IS NULL OR trim({column}, ' ') = '')"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+            f"CAST(count(*) FILTER (WHERE {missing}) AS BIGINT) AS missing_count, "
+            f"CAST(count(*) FILTER (WHERE NOT {missing} AND ({parsed}) IS NULL) AS BIGINT) AS failed_count "
+            f"FROM {table}")
+
+
+PARSE_FAILURE_AUDIT_SQL = "\nUNION ALL\n".join(
+    [_audit("raw_employees", "employee_id", _int("employee_id")),
+     _audit("raw_employees", "hire_date", _date("hire_date", "%d-%m-%Y")),
+     _audit("raw_products", "product_id", _int("product_id")),
+     _audit("raw_products", "price", _dec("price")),
+     _audit("raw_products", "margin_pct", _dec("replace(trim(margin_pct, ' '), chr(13), '')", 5, 2))]
+    + [_audit("raw_pos_transactions", c, _int(c)) for c in (
+        "record_id", "employee_id", "year", "month_num", "hours_worked", "product_id", "quantity",
+        "protection_plan_sold", "membership_sold", "service_sold", "is_return")]
+    + [_audit("raw_pos_transactions", "sale_date", _date("sale_date", "%d/%m/%Y")),
+       _audit("raw_pos_transactions", "sale_amount", _dec("sale_amount"))]
+)
+
+FUZZY_DUPLICATE_EMPLOYEES_SQL = f"""
+WITH e AS (SELECT DISTINCT employee_id, first_name, last_name, hire_date,
+                  COALESCE(first_name, '') || ' ' || COALESCE(last_name, '') AS full_name
+           FROM ({CLEAN_EMPLOYEES_SQL}) c)
+SELECT a.employee_id AS employee_id_a, a.first_name AS first_name_a, a.last_name AS last_name_a,
+       a.hire_date AS hire_date_a, b.employee_id AS employee_id_b, b.first_name AS first_name_b,
+       b.last_name AS last_name_b, b.hire_date AS hire_date_b,
+       CAST(levenshtein(a.full_name, b.full_name) AS INTEGER) AS distance
+FROM e a JOIN e b ON a.employee_id < b.employee_id
+WHERE levenshtein(a.full_name, b.full_name) <= 1
+  AND (a.hire_date IS NULL OR b.hire_date IS NULL OR a.hire_date = b.hire_date)
+"""
+
+_MANAGER_LINKS = f"""
+  SELECT DISTINCT employee_id, mgr AS manager_id FROM (
+    SELECT employee_id, {_int("replace(manager_id, chr(13), '')")} AS mgr FROM ({CLEAN_EMPLOYEES_SQL}) c)
+  WHERE mgr IS NOT NULL AND mgr <> employee_id
+"""
+
+MANAGER_CHAIN_DEPTH_SQL = f"""
+WITH RECURSIVE parent AS (SELECT employee_id, min(manager_id) AS p FROM ({_MANAGER_LINKS}) l GROUP BY 1),
+ids AS (SELECT DISTINCT employee_id FROM ({CLEAN_EMPLOYEES_SQL}) c),
+walk(start, cur, steps, path, cyc) AS (
+  SELECT employee_id, employee_id, 0, [employee_id], false FROM ids
+  UNION ALL
+  SELECT w.start, p.p, w.steps + 1, list_append(w.path, p.p), list_contains(w.path, p.p)
+  FROM walk w JOIN parent p ON p.employee_id = w.cur WHERE NOT w.cyc),
+last AS (SELECT start, arg_max(cur, steps) AS cur, max(steps) AS steps, bool_or(cyc) AS cyc FROM walk GROUP BY 1)
+SELECT start AS employee_id, CASE WHEN cyc THEN NULL ELSE cur END AS top_manager_id,
+       CAST(CASE WHEN cyc THEN NULL ELSE steps END AS INTEGER) AS chain_length, cyc AS in_cycle
+FROM last
+"""
+
+MANAGER_ORG_ROLLUP_SQL = f"""
+WITH RECURSIVE links AS ({_MANAGER_LINKS}),
+reach(report_id, manager_id, depth, path) AS (
+  SELECT employee_id, manager_id, 1, [employee_id, manager_id] FROM links
+  UNION ALL
+  SELECT r.report_id, l.manager_id, r.depth + 1, list_append(r.path, l.manager_id)
+  FROM reach r JOIN links l ON l.employee_id = r.manager_id WHERE NOT list_contains(r.path, l.manager_id)),
+pairs AS (SELECT report_id, manager_id, min(depth) AS depth FROM reach WHERE report_id <> manager_id GROUP BY 1, 2),
+{_WITH_CLEAN.removeprefix('WITH ')},
+life AS (SELECT employee_id, sum(total_sales) AS s FROM m GROUP BY 1)
+SELECT p.manager_id, CAST(count(*) AS BIGINT) AS report_count, CAST(max(p.depth) AS INTEGER) AS max_depth,
+       CAST(COALESCE(sum(l.s), 0) AS DECIMAL(20,2)) AS org_total_sales
+FROM pairs p LEFT JOIN life l ON l.employee_id = p.report_id
+GROUP BY p.manager_id
+"""
+
 # Oracle SQL by the name of the job it checks.
 ORACLE_SQL = {
     "clean_employees": CLEAN_EMPLOYEES_SQL,
@@ -662,4 +802,15 @@ ORACLE_SQL = {
     "employee_scorecard": EMPLOYEE_SCORECARD_SQL,
     "coaching_streaks": COACHING_STREAKS_SQL,
     "reconcile_totals": RECONCILE_TOTALS_SQL,
+    "feed_ingest_exactly_once": FEED_INGEST_EXACTLY_ONCE_SQL,
+    "streaming_clean_feed": STREAMING_CLEAN_FEED_SQL,
+    "streaming_store_daily": STREAMING_STORE_DAILY_SQL,
+    "streaming_employee_monthly": STREAMING_EMPLOYEE_MONTHLY_SQL,
+    "restated_employee_months": RESTATED_EMPLOYEE_MONTHS_SQL,
+    "product_name_conflicts": PRODUCT_NAME_CONFLICTS_SQL,
+    "product_name_variants": PRODUCT_NAME_VARIANTS_SQL,
+    "parse_failure_audit": PARSE_FAILURE_AUDIT_SQL,
+    "fuzzy_duplicate_employees": FUZZY_DUPLICATE_EMPLOYEES_SQL,
+    "manager_chain_depth": MANAGER_CHAIN_DEPTH_SQL,
+    "manager_org_rollup": MANAGER_ORG_ROLLUP_SQL,
 }

@@ -54,6 +54,13 @@ JOBS = {
     "employee_scorecard": core.employee_scorecard,
     "coaching_streaks": reports.coaching_streaks,
     "reconcile_totals": reports.reconcile_totals,
+    "restated_employee_months": reports.restated_employee_months,
+    "product_name_conflicts": reports.product_name_conflicts,
+    "product_name_variants": reports.product_name_variants,
+    "parse_failure_audit": reports.parse_failure_audit,
+    "fuzzy_duplicate_employees": reports.fuzzy_duplicate_employees,
+    "manager_chain_depth": reports.manager_chain_depth,
+    "manager_org_rollup": reports.manager_org_rollup,
 }
 RAW = ("raw_employees", "raw_products", "raw_pos_transactions", "raw_pos_feed")
 
@@ -61,6 +68,8 @@ RAW = ("raw_employees", "raw_products", "raw_pos_transactions", "raw_pos_feed")
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (Decimal, float)):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):
