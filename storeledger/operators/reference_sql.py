@@ -760,6 +760,36 @@ FROM pairs p LEFT JOIN life l ON l.employee_id = p.report_id
 GROUP BY p.manager_id
 """
 
+def _raw_as_loaded(table: str, columns: tuple[str, ...]) -> str:
+    """A raw table as a CSV round trip returns it: empty text comes back as NULL."""
+    return "SELECT " + ", ".join(f"NULLIF({c}, '') AS {c}" for c in columns) + f" FROM {table}"
+
+
+LOADED_RAW_EMPLOYEES_SQL = _raw_as_loaded("raw_employees", (
+    "employee_id", "first_name", "last_name", "position", "department", "store", "hire_date", "hourly_rate",
+    "employment_type", "manager_id"))
+LOADED_RAW_PRODUCTS_SQL = _raw_as_loaded("raw_products", (
+    "product_id", "product_name", "category", "brand", "price", "protection_eligible", "margin_pct"))
+LOADED_RAW_TRANSACTIONS_SQL = _raw_as_loaded("raw_pos_transactions", tuple(_LINE_COLS.split(", ")))
+
+PUBLISHED_VIEW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{view}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) v"
+    for view, sql in (
+        ("vw_employee_monthly", EMPLOYEE_MONTHLY_SQL), ("vw_product_performance", PRODUCT_PERFORMANCE_SQL),
+        ("vw_coaching_targets", COACHING_TARGETS_SQL), ("vw_employee_trend", EMPLOYEE_TREND_SQL),
+        ("vw_employee_scorecard", EMPLOYEE_SCORECARD_SQL), ("vw_department_summary", DEPARTMENT_SUMMARY_SQL),
+        ("vw_store_monthly", STORE_MONTHLY_SQL)))
+
+SALES_PER_HOUR_OUTLIERS_SQL = f"""
+WITH m AS ({_EMPLOYEE_MONTHLY_BODY}),
+v AS (SELECT *, CAST(sales_per_hour AS DOUBLE) AS x FROM m WHERE sales_per_hour IS NOT NULL),
+s AS (SELECT *, count(*) OVER p AS n, avg(x) OVER p AS peer_mean, stddev_pop(x) OVER p AS peer_stddev
+      FROM v WINDOW p AS (PARTITION BY year, month_num, department))
+SELECT month_num, year, employee_id, first_name, last_name, employment_type, position, department, sales_per_hour,
+       peer_mean, peer_stddev, (x - peer_mean) / peer_stddev AS z_score
+FROM s WHERE n >= 5 AND peer_stddev > 0 AND abs((x - peer_mean) / peer_stddev) > 3
+"""
+
 # Oracle SQL by the name of the job it checks.
 ORACLE_SQL = {
     "clean_employees": CLEAN_EMPLOYEES_SQL,
