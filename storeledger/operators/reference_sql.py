@@ -843,4 +843,5 @@ ORACLE_SQL = {
     "fuzzy_duplicate_employees": FUZZY_DUPLICATE_EMPLOYEES_SQL,
     "manager_chain_depth": MANAGER_CHAIN_DEPTH_SQL,
     "manager_org_rollup": MANAGER_ORG_ROLLUP_SQL,
+    "sales_per_hour_outliers": SALES_PER_HOUR_OUTLIERS_SQL,
 }
