@@ -790,6 +790,61 @@ SELECT month_num, year, employee_id, first_name, last_name, employment_type, pos
 FROM s WHERE n >= 5 AND peer_stddev > 0 AND abs((x - peer_mean) / peer_stddev) > 3
 """
 
+QUARANTINE_SUMMARY_SQL = f"""
+WITH et AS (
+  SELECT {_int('employee_id')} AS id, {_norm('first_name')} AS f, {_norm('last_name')} AS l,
+         {_date('hire_date', '%d-%m-%Y')} AS h, COALESCE(position, 'N/A') AS position,
+         CASE WHEN {_norm('department')} LIKE '%APLL%' THEN 'APPLIANCES'
+              WHEN {_norm('department')} LIKE '%MOBL%' THEN 'MOBILE' ELSE {_norm('department')} END AS department,
+         store, COALESCE(hourly_rate, 'N/A') AS hourly_rate, employment_type, manager_id
+  FROM raw_employees),
+er AS (SELECT *, row_number() OVER w AS rn, first_value(id) OVER w AS winner FROM et
+       WINDOW w AS (PARTITION BY f, l, h ORDER BY id ASC NULLS FIRST, position ASC NULLS FIRST,
+                    department ASC NULLS FIRST, store ASC NULLS FIRST, hourly_rate ASC NULLS FIRST,
+                    employment_type ASC NULLS FIRST, manager_id ASC NULLS FIRST)),
+pt AS (
+  SELECT product_name IS NULL AS no_name, {_int('product_id')} AS id, {_norm('product_name')} AS n,
+         {_norm('category')} AS category, {_norm('brand')} AS brand, {_dec('price')} AS price,
+         {_flag('protection_eligible')} AS pe, {_dec("replace(trim(margin_pct, ' '), chr(13), '')", 5, 2)} AS mp
+  FROM raw_products),
+pr AS (SELECT *, row_number() OVER w AS rn, first_value(id) OVER w AS winner FROM pt WHERE NOT no_name
+       WINDOW w AS (PARTITION BY n ORDER BY id ASC NULLS FIRST, category ASC NULLS FIRST, brand ASC NULLS FIRST,
+                    price ASC NULLS FIRST, pe ASC NULLS FIRST, mp ASC NULLS FIRST)),
+tt AS ({_TX_TYPED}),
+tv AS (SELECT count(*) AS valid, count(DISTINCT (record_id, employee_id, sale_date, product_id)) AS kept
+       FROM tt WHERE employee_id IS NOT NULL AND sale_amount IS NOT NULL AND sale_amount <> 0),
+rows AS (
+  SELECT 'raw_employees' AS table_name,
+         CASE WHEN id IS NULL THEN 'bad_id' WHEN winner IS NULL THEN 'lost_to_bad_id'
+              WHEN rn = 1 THEN 'kept' ELSE 'duplicate' END AS reason
+  FROM er
+  UNION ALL
+  SELECT 'raw_products', 'missing_name' FROM pt WHERE no_name
+  UNION ALL
+  SELECT 'raw_products', CASE WHEN id IS NULL THEN 'bad_id' WHEN winner IS NULL THEN 'lost_to_bad_id'
+                              WHEN rn = 1 THEN 'kept' ELSE 'duplicate' END FROM pr
+  UNION ALL
+  SELECT 'raw_pos_transactions', CASE WHEN employee_id IS NULL THEN 'missing_employee' ELSE 'bad_amount' END
+  FROM tt WHERE NOT (employee_id IS NOT NULL AND sale_amount IS NOT NULL AND sale_amount <> 0))
+SELECT table_name, reason, CAST(count(*) AS BIGINT) AS row_count FROM rows GROUP BY 1, 2
+UNION ALL SELECT 'raw_pos_transactions', 'kept', CAST(kept AS BIGINT) FROM tv
+UNION ALL SELECT 'raw_pos_transactions', 'duplicate', CAST(valid - kept AS BIGINT) FROM tv WHERE valid > kept
+"""
+
+SELLER_STORE_MOBILITY_SQL = f"""
+{_WITH_CLEAN},
+homes AS (SELECT DISTINCT employee_id, {_STORE} AS home FROM emp WHERE {_STORE} IS NOT NULL),
+l AS (SELECT t.year, t.month_num, t.employee_id, t.sale_amount, {_STORE.replace('store', 't.store')} AS s
+      FROM tx t WHERE t.employee_id IN (SELECT employee_id FROM emp)),
+a AS (SELECT l.*, s IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM homes h WHERE h.employee_id = l.employee_id AND h.home = l.s) AS away FROM l)
+SELECT year, month_num, employee_id, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(*) FILTER (WHERE away) AS BIGINT) AS away_lines,
+       CAST(count(DISTINCT s) FILTER (WHERE away) AS BIGINT) AS away_stores,
+       CAST(COALESCE(sum(sale_amount) FILTER (WHERE away), 0) AS DECIMAL(20,2)) AS away_sales
+FROM a GROUP BY 1, 2, 3
+"""
+
 # Oracle SQL by the name of the job it checks.
 ORACLE_SQL = {
     "clean_employees": CLEAN_EMPLOYEES_SQL,
@@ -844,4 +899,6 @@ ORACLE_SQL = {
     "manager_chain_depth": MANAGER_CHAIN_DEPTH_SQL,
     "manager_org_rollup": MANAGER_ORG_ROLLUP_SQL,
     "sales_per_hour_outliers": SALES_PER_HOUR_OUTLIERS_SQL,
+    "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "seller_store_mobility": SELLER_STORE_MOBILITY_SQL,
 }

@@ -357,6 +357,32 @@ def employee_month_gaps(monthly: DataFrame) -> DataFrame:
     )
 
 
+def seller_store_mobility(lines: DataFrame, employees: DataFrame) -> DataFrame:
+    """How much each seller sells outside their home store, per month.
+
+    A seller's home stores are the stores of their clean employee rows (CRs and
+    outer spaces removed); a line is away when it records a store and that
+    store is none of them. Lines of sellers without an employee row are left
+    out.
+    """
+    homes = (employees.select("employee_id", P.store_name("store").alias("_home"))
+             .where(F.col("_home").isNotNull()).distinct())
+    known = employees.select("employee_id").distinct()
+    per = (lines.join(known, "employee_id", "left_semi")
+           .withColumn("_store", P.store_name("store"))
+           .groupBy(*PERIOD, "employee_id", "_store")
+           .agg(F.count(F.lit(1)).alias("_n"), F.sum("sale_amount").alias("_s")))
+    tagged = per.join(homes, (per["employee_id"] == homes["employee_id"]) & (per["_store"] == homes["_home"]),
+                      "left").select(per["*"], F.col("_home").isNotNull().alias("_at_home"))
+    away = ~F.col("_at_home") & F.col("_store").isNotNull()
+    return tagged.groupBy(*PERIOD, "employee_id").agg(
+        F.sum("_n").cast("bigint").alias("line_count"),
+        F.sum(F.when(away, F.col("_n")).otherwise(0)).cast("bigint").alias("away_lines"),
+        F.count(F.when(away, 1)).cast("bigint").alias("away_stores"),
+        F.coalesce(F.sum(F.when(away, F.col("_s"))), F.lit(0)).cast(TOTAL).alias("away_sales"),
+    )
+
+
 def sales_per_hour_outliers(monthly: DataFrame, min_peers: int = 5, threshold: float = 3.0) -> DataFrame:
     """Employee-months whose sales per hour is over `threshold` deviations from the department mean."""
     keys = [*PERIOD, "department"]

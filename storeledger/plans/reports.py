@@ -269,3 +269,16 @@ def restated_employee_months(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = feed_ops.merge_feed(lines, tables.raw_feed(spark, data_dir))
     return feed_ops.restated_employee_months(kpis.employee_monthly(lines, staff),
                                              kpis.employee_monthly(merged, staff))
+
+
+# --- added audits ----------------------------------------------------------------------
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows kept and rejected per reason for each raw table; counts add up to the raw rows."""
+    return audits.quarantine_summary(tables.raw_employees(spark, data_dir), tables.raw_products(spark, data_dir),
+                                     tables.raw_transactions(spark, data_dir))
+
+
+def seller_store_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and month: lines, and lines, stores and sales away from the home store."""
+    return reports.seller_store_mobility(clean_lines(spark, data_dir), clean_staff(spark, data_dir))

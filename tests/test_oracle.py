@@ -62,6 +62,8 @@ JOBS = {
     "manager_chain_depth": reports.manager_chain_depth,
     "manager_org_rollup": reports.manager_org_rollup,
     "sales_per_hour_outliers": reports.sales_per_hour_outliers,
+    "quarantine_summary": reports.quarantine_summary,
+    "seller_store_mobility": reports.seller_store_mobility,
 }
 RAW = ("raw_employees", "raw_products", "raw_pos_transactions", "raw_pos_feed")
 
