@@ -8,7 +8,7 @@ task and only small sketches cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions import parsing as P
@@ -62,13 +62,14 @@ def approx_top_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least `share` of a period's lines, with their line counts.
 
     The (period, product) counts are an aggregate bounded by catalogue size ×
-    periods, so they are computed exactly with a partial count; the period
-    total is a window sum over those counts.
+    periods, so they are computed exactly with a partial count. The period
+    totals (one row per period) are aggregated from those counts and joined
+    back, so no task ever holds a whole period's products.
     """
     t = lines.where(F.col("year").isNotNull() & F.col("month_num").isNotNull() & F.col("product_id").isNotNull())
     per = t.groupBy(*PERIOD, "product_id").agg(F.count(F.lit(1)).alias("est_line_count"))
-    n = F.sum("est_line_count").over(Window.partitionBy(*PERIOD))
-    withn = per.withColumn("month_lines", n.cast("bigint"))
+    totals = per.groupBy(*PERIOD).agg(F.sum("est_line_count").cast("bigint").alias("month_lines"))
+    withn = per.join(totals, PERIOD)
     return withn.where(F.col("est_line_count") >= F.col("month_lines") * F.lit(share)).select(
         *PERIOD, "product_id", F.col("est_line_count").cast("bigint"), "month_lines")
 
