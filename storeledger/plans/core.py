@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import cleaning, kpis, trends
+from storeledger.session import staged
 from storeledger.sources import tables
 
 
@@ -29,6 +30,11 @@ def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.employee_monthly(clean_lines(spark, data_dir), clean_staff(spark, data_dir))
 
 
+def staged_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee-months materialised once, for jobs that read them in several branches."""
+    return staged(monthly(spark, data_dir))
+
+
 # --- clean tables ------------------------------------------------------------
 
 def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coaching_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strong sellers with weak protection attach, against their month's peers."""
-    return trends.coaching_targets(monthly(spark, data_dir))
+    return trends.coaching_targets(staged_monthly(spark, data_dir))
 
 
 def employee_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +106,4 @@ def store_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent rank of each employee-month among its month's peers on six KPIs."""
-    return trends.employee_peer_ranks(monthly(spark, data_dir))
+    return trends.employee_peer_ranks(staged_monthly(spark, data_dir))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storeledger.operators import (
     approximate, audits, feed as feed_ops, hierarchy, kpis, matching, models, reports, trends,
 )
-from storeledger.plans.core import clean_catalogue, clean_lines, clean_staff, monthly
+from storeledger.plans.core import clean_catalogue, clean_lines, clean_staff, monthly, staged_monthly
+from storeledger.session import staged
 from storeledger.sources import tables
 
 
@@ -56,7 +57,7 @@ def period_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals checked across departments, business, products and employees."""
     lines, staff = clean_lines(spark, data_dir), clean_staff(spark, data_dir)
-    return audits.reconcile_totals(lines, staff, kpis.employee_monthly(lines, staff))
+    return audits.reconcile_totals(lines, staff, staged(kpis.employee_monthly(lines, staff)))
 
 
 # --- reports ------------------------------------------------------------------------
@@ -93,7 +94,7 @@ def employee_rolling_three_months(spark: SparkSession, data_dir: str) -> DataFra
 
 def store_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business monthly sales against the same month a year earlier."""
-    return reports.store_year_over_year(kpis.store_monthly(monthly(spark, data_dir)))
+    return reports.store_year_over_year(kpis.store_monthly(staged_monthly(spark, data_dir)))
 
 
 def department_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def employment_type_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coaching_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive months in which an employee was a coaching target."""
-    return reports.coaching_streaks(trends.coaching_targets(monthly(spark, data_dir)))
+    return reports.coaching_streaks(trends.coaching_targets(staged_monthly(spark, data_dir)))
 
 
 def employee_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def store_department_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_per_hour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee-months far from their department's mean sales per hour."""
-    return reports.sales_per_hour_outliers(monthly(spark, data_dir))
+    return reports.sales_per_hour_outliers(staged_monthly(spark, data_dir))
 
 
 # --- approximate ------------------------------------------------------------------------
@@ -238,7 +239,7 @@ def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_kpi_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees grouped into performance profiles."""
-    return models.employee_kpi_clusters(monthly(spark, data_dir))
+    return models.employee_kpi_clusters(staged_monthly(spark, data_dir))
 
 
 def department_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

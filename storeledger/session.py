@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -56,6 +56,19 @@ def shared_dir(spark: SparkSession) -> str:
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Materialises an aggregated intermediate that several branches of a plan read.
+
+    Spark would otherwise recompute the whole lineage (scan, parse, dedupe)
+    once per branch. The checkpoint is written to the shared checkpoint folder,
+    so it survives the loss of an executor and cuts the lineage. Use it for
+    small, already-aggregated frames such as employee-months, never for
+    line-level data, which is cheaper to re-read from its source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

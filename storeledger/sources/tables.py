@@ -27,13 +27,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     which costs one small shuffle and never happens for a scan that already
     has enough splits.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores and _stored_bytes(spark, path) >= SPREAD_MIN_BYTES:
         df = df.repartition(cores)
     return df
 
 
+# Tables smaller than this parse faster in place than after a shuffle.
+SPREAD_MIN_BYTES = 2 << 20
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def raw_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_EMPLOYEES).select(*schemas.RAW_EMPLOYEE_COLUMNS)
 
