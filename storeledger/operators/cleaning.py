@@ -39,10 +39,6 @@ def _with_raw(df: DataFrame, cols: tuple[str, ...], typed: dict[str, Column]) ->
     )
 
 
-def _unraw(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    return df.select(*[F.col(RAW_PREFIX + c).alias(c) for c in cols])
-
-
 # --- employees -------------------------------------------------------------
 
 EMPLOYEE_KEY = ("first_name", "last_name", "hire_date")

@@ -11,7 +11,6 @@ import os
 from collections import defaultdict
 from decimal import Decimal as D
 
-import pytest
 from pyspark.sql import functions as F
 
 from storeledger import schemas
