@@ -68,15 +68,15 @@ def split_first(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[st
     plus `_winner_*` copies of the kept row's `order` columns for callers that
     need to know which row displaced it.
 
-    Repeated source rows are counted, not compared pairwise: the raw rows are
-    aggregated to (content, copies) before the join back to the winners, so
-    both sides of the join are at most one row per distinct content.
+    Repeated source rows are counted, not compared pairwise: the rows are
+    aggregated once to (content, copies), and both the choice of the winner
+    and the join back to it work on those distinct contents.
     """
     keys, order, raw = list(keys), list(order), list(raw)
-    kept = keep_first(df, keys, order + raw)
-    copies = df.groupBy(*keys, *raw).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = df.groupBy(*keys, *order, *raw).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = keep_first(copies, keys, order + raw)
     w = kept.select(*keys, *[F.col(c).alias(f"_winner_{c}") for c in order + raw])
-    joined = copies.join(w, null_safe_equal(copies, w, keys), "inner").drop(*[w[k] for k in keys])
+    joined = join_null_safe(copies, w, keys, "inner")
     is_winner = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_winner_{c}")) for c in raw])
     extra = F.col("_copies") - F.when(is_winner, 1).otherwise(0)
     superseded = (
