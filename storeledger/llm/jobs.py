@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import class_lm, decontaminate, exact_dedup, line_dedup, pieces, simhash, toxicity
+from storeledger.llm import class_lm, decontaminate, exact_dedup, line_dedup, pieces, simhash, substring_dedup, suffix_dedup, toxicity
 from storeledger.llm.text import fold, read_corpus
 
 TOXIC_FROM = 0.7
@@ -59,3 +59,15 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of each document repeat an earlier line of the corpus, up to one edited character?"""
     return line_dedup.repeated_lines(read_corpus(spark, data_dir, "documents"))
+
+
+def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 200-byte strings that also start elsewhere in the corpus?"""
+    out = suffix_dedup.without_repeats(read_corpus(spark, data_dir, "documents"), length=200)
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 35-word passages that also start elsewhere in the corpus?"""
+    out = substring_dedup.without_repeats(read_corpus(spark, data_dir, "documents"), words=35)
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
