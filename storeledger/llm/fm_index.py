@@ -10,18 +10,16 @@ from __future__ import annotations
 
 import numpy as np
 
-from storeledger.llm.suffix_order import suffix_levels
+from storeledger.llm.suffix_order import SuffixOrder
 
 
 class FmIndex:
     """Counts how often patterns occur in a set of strings."""
 
     def __init__(self, symbols: np.ndarray, ends: np.ndarray):
-        levels = suffix_levels(symbols, ends)
-        self.codes, self.size = levels[0], len(symbols)      # string ends come first and are all different
-        order = np.empty(self.size, np.int64)
-        order[levels[-1]] = np.arange(self.size)
-        row = self.codes[order - 1].astype(np.int64)
+        self.codes, self.size = symbols + len(ends), len(symbols)
+        self.codes[ends] = np.arange(len(ends))      # string ends come first and are all different
+        row = self.codes[SuffixOrder(symbols, ends).order - 1]
         self.rows: list[tuple[int, np.ndarray, np.ndarray, int]] = []
         for digit in range(max(1, int(row.max(initial=0)).bit_length()) - 1, -1, -1):
             bits = (row >> digit & 1).astype(np.uint8)
@@ -57,7 +55,7 @@ class FmIndex:
         live = np.arange(len(stops))
         low, high = np.zeros(len(stops), np.int64), np.full(len(stops), self.size)
         for step in range(length):
-            codes = self.codes[stops[live] - 1 - step].astype(np.int64)
+            codes = self.codes[stops[live] - 1 - step]
             low = self.first[codes] + self._before(codes, low)
             high = self.first[codes] + self._before(codes, high)
             more = high - low > 1

@@ -7,9 +7,11 @@ so the corpus is cut into shards in which all copies of a window meet:
    smallest hash. Equal windows have equal anchors. Neighbouring windows
    mostly share theirs and travel as one segment.
 2. Segments whose anchor occurs once in the corpus can't hold a repeated
-   window and are dropped. Equal segments are counted and travel once.
-3. Segments are dealt to shards by anchor. A suffix index of each shard tells
-   which of its windows occur elsewhere.
+   window and are dropped. Equal segments are counted; where an anchor has
+   only equal segments, they are copies through and through.
+3. Where an anchor has different segments, each travels once to the shard of
+   that anchor. A suffix index of the shard tells which of their windows
+   occur elsewhere.
 
 Texts are named by hash and size, so copies of a text are worked out once.
 What is returned covers every text, whole; nothing is sampled or capped.
@@ -26,10 +28,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.text import as_bytes, small_batches, whole_text
-from storeledger.session import staged
+from storeledger.llm.text import as_bytes, small_batches, stored, whole_text
 
-SHARD_BYTES = 8 << 20      # of corpus text per shard
+SHARD_BYTES = 2 << 20      # of corpus text per shard
 TEXT = ["_text", "_size"]
 SPANS = "array<struct<start:int,stop:int>>"
 
@@ -118,9 +119,11 @@ def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], Symbols], windo
     text = whole_text()
     texts = docs.withColumns({"text": text, "_text": F.xxhash64(text), "_size": F.octet_length(text)})
     found = _found_segments(texts.select("text", *TEXT), symbols, window, anchor)
-    common = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = staged(found.join(common, "anchor", "left_semi"))
-    kinds = found.groupBy("anchor", "digest").agg(
+    # Where all segments of an anchor are equal, their count alone tells that every window repeats.
+    common = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), (F.min("digest") < F.max("digest")).alias("mixed")
+                                         ).where("_n > 1").select("anchor", "mixed")
+    found = stored(found.join(common, "anchor"), "segments")
+    kinds = found.where("mixed").groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in (*TEXT, "first", "windows")])
     wanted = kinds.groupBy(*TEXT).agg(F.collect_list(F.struct("anchor", "digest", "copies", "first", "windows")).alias("_wanted"))
     shards = max(1, int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
@@ -142,7 +145,8 @@ def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], Symbols], windo
                                                  ["shard", "anchor", "digest", "copies", "content"])
 
     def searched(shard: pa.Table) -> pa.Table:
-        shard = shard.combine_chunks()
+        _, first = np.unique(np.stack([shard.column(c).to_numpy() for c in ("anchor", "digest")]), axis=1, return_index=True)
+        shard = shard.take(first).combine_chunks()  # a text with many copies may have been read in several tasks
         marks = search(shard.column("content").to_pylist(), shard.column("copies").to_numpy(), window)
         spans = []
         for own in marks:
@@ -153,13 +157,13 @@ def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], Symbols], windo
         return pa.table({"anchor": shard.column("anchor"), "digest": shard.column("digest"), "spans": pa.array(spans, kind)})
 
     pieces = (texts.join(wanted, TEXT).mapInArrow(
-        contents, "shard bigint, anchor bigint, digest bigint, copies bigint, content binary")
-        .dropDuplicates(["shard", "anchor", "digest"]))
+        contents, "shard bigint, anchor bigint, digest bigint, copies bigint, content binary"))
     answers = pieces.groupBy("shard").applyInArrow(searched, f"anchor bigint, digest bigint, spans {SPANS}").where("size(spans) > 0")
-    spans = (found.select("anchor", "digest", *TEXT, "first").distinct().join(answers, ["anchor", "digest"])
-             .select(*TEXT, "first", F.inline("spans"))
-             .groupBy(*TEXT).agg(F.collect_list(F.struct((F.col("first") + F.col("start")).alias("start"),
-                                                         (F.col("first") + F.col("stop")).alias("stop"))).alias("_spans")))
+    own = found.where("mixed").select("anchor", "digest", *TEXT, "first").join(answers, ["anchor", "digest"]).select(
+        *TEXT, "first", F.inline("spans"))
+    whole = found.where("not mixed").select(*TEXT, "first", F.lit(0).alias("start"), F.col("windows").alias("stop"))
+    spans = own.unionByName(whole).groupBy(*TEXT).agg(F.collect_set(F.struct(
+        (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop"))).alias("_spans"))
     return texts.join(spans, TEXT, "left").drop(*TEXT)
 
 

@@ -11,21 +11,19 @@ from __future__ import annotations
 
 import numpy as np
 
-from storeledger.llm.suffix_order import common_length, suffix_levels
+from storeledger.llm.suffix_order import SuffixOrder
 
 
 class RunIndex:
     """Samples at run starts, in text order: position, its neighbour in suffix order, and the length shared."""
 
     def __init__(self, symbols: np.ndarray, ends: np.ndarray):
-        levels = suffix_levels(symbols, ends)
-        self.size = len(symbols)
-        order = np.empty(self.size, np.int64)
-        order[levels[-1]] = np.arange(self.size)
-        before = levels[0][order - 1]  # the transform; the text is read as a ring
-        starts = np.concatenate(([0], np.nonzero(before[1:] != before[:-1])[0] + 1))
+        suffixes = SuffixOrder(symbols, ends)
+        self.size, order = suffixes.size, suffixes.order
+        before = symbols[order - 1]    # the transform; each string's start is a run of its own
+        starts = np.nonzero(np.concatenate(([True], (before[1:] != before[:-1]) | (before[1:] == 0))))[0]
         at, other = order[starts], order[starts - 1]
-        shared = common_length(levels, at, other)
+        shared = suffixes.shared(at, other)
         shared[0] = 0                  # the first suffix has no neighbour
         by_text = np.argsort(at)
         self.at, self.other, self.shared = at[by_text], other[by_text], shared[by_text]

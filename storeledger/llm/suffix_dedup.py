@@ -24,8 +24,10 @@ ANCHOR_BYTES = 16
 
 def search_bytes(contents: list[bytes], copies: np.ndarray, window: int) -> list[np.ndarray]:
     """Which windows of each content occur more than once in the shard."""
-    symbols = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8)
+    codes = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8)
+    symbols = np.cumsum(np.bincount(codes, minlength=256) > 0)[codes]  # few numbers, so that more fit a machine word
     ends = np.cumsum([len(c) + 1 for c in contents]) - 1
+    symbols[ends] = 0
     found = RunIndex(symbols, ends).repeated(window)
     starts = np.concatenate(([0], ends[:-1] + 1))
     return [np.ones(z - a - window + 1, bool) if n > 1 else found[a:z - window + 1]

@@ -5,37 +5,66 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_levels(symbols: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """Ranks of all positions by their next 1, 2, 4 … symbols, until every rank is unique.
+class SuffixOrder:
+    """The suffixes of some strings in order, and how much any two of them share.
 
-    `symbols` are non-negative numbers; `ends` are the positions that close a
-    string. Each end is a symbol of its own, below all others, so no suffix
-    runs on into the next string. The last level is the suffix order.
+    `symbols` are numbers from 1, with 0 at `ends`, the positions that close a
+    string. A suffix stops at its string's end; equal suffixes are ordered by
+    string. Suffixes are first ranked by as many symbols as fit one machine
+    word, then by twice as many each round. Only those still tied are sorted
+    again.
     """
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64) + len(ends)
-    rank[ends] = np.arange(len(ends))
-    levels, step, n = [rank.astype(np.int32)], 1, len(symbols)
-    while True:
-        key = rank * (n + len(ends) + 1)
-        key[:-step] += rank[step:] + 1
-        order = np.argsort(key)
-        key = key[order]
-        new = np.empty(n, np.int64)
-        new[order] = np.concatenate(([0], np.cumsum(key[1:] != key[:-1])))
-        levels.append(new.astype(np.int32))
-        rank, step = new, step * 2
-        if new.max(initial=0) == n - 1:
-            return levels
 
+    def __init__(self, symbols: np.ndarray, ends: np.ndarray):
+        n = self.size = len(symbols)
+        string = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
+        self.symbols, self.left = symbols, ends[string] - np.arange(n)
+        bits = int(symbols.max(initial=1)).bit_length()
+        key, reach = symbols.astype(np.uint64), 1
+        while 2 * reach * bits <= 64:
+            after = key[reach:]
+            key = key << np.uint64(reach * bits)
+            key[:-reach] |= after
+            reach *= 2
+        past = np.maximum(reach - 1 - self.left, 0)  # symbols of the next string don't count
+        key = key >> (past * bits).astype(np.uint64) << (past * bits).astype(np.uint64)
+        self.first = reach
+        rank = np.zeros(n, np.int64)
+        order = np.argsort(key)
+        starts = np.concatenate(([True], key[order[1:]] != key[order[:-1]]))
+        rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
+        self.levels = [rank.astype(np.int32)]
+        tied = order[~(starts & np.append(starts[1:], True))]
+        while len(tied):
+            inside = self.left[tied] >= reach
+            after = string[tied]
+            after[inside] = rank[tied[inside] + reach] + len(ends)
+            old = rank[tied]
+            order = np.argsort(old * (n + len(ends)) + after)
+            tied, old, after = tied[order], old[order], after[order]
+            place = np.arange(len(tied))
+            group = np.concatenate(([True], old[1:] != old[:-1]))
+            part = group | np.concatenate(([True], after[1:] != after[:-1]))
+            shift = np.maximum.accumulate(np.where(part, place, 0)) - np.maximum.accumulate(np.where(group, place, 0))
+            rank[tied] = old + shift
+            tied = tied[~(part & np.append(part[1:], True))]
+            reach *= 2
+            self.levels.append(rank.astype(np.int32))
+        self.order = np.empty(n, np.int64)
+        self.order[rank] = np.arange(n)
 
-def common_length(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many symbols the suffixes at `a` and `b` share; the levels answer it in doubling steps."""
-    a, b, n = a.copy(), b.copy(), len(levels[0])
-    start = a.copy()
-    for i in range(len(levels) - 1, -1, -1):
-        inside = (a < n) & (b < n)
-        same = np.zeros(len(a), bool)
-        same[inside] = levels[i][a[inside]] == levels[i][b[inside]]
-        a[same] += 1 << i
-        b[same] += 1 << i
-    return a - start
+    def shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many symbols the suffixes at `a` and `b` have in common."""
+        most = np.minimum(self.left[a], self.left[b])
+        out = np.zeros(len(a), np.int64)
+        for i in range(len(self.levels) - 1, -1, -1):
+            live = np.nonzero(out < most)[0]
+            same = live[self.levels[i][a[live] + out[live]] == self.levels[i][b[live] + out[live]]]
+            out[same] += self.first << i
+        for _ in range(self.first - 1):
+            live = np.nonzero(out < most)[0]
+            same = live[self.symbols[a[live] + out[live]] == self.symbols[b[live] + out[live]]]
+            if not len(same):
+                break
+            out[same] += 1
+        return np.minimum(out, most)

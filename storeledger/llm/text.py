@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.session import scratch_path
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -17,6 +19,17 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Writes a large intermediate table to the shared folder and reads it back.
+
+    Like a checkpoint it cuts lineage and survives lost executors, but it is
+    columnar and compressed.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def whole_text(c: Column | str = "text") -> Column:
     """The text, with NULL read as the empty text."""
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))
