@@ -34,7 +34,8 @@ from storeledger.llm.text import small_batches, whole_text
 
 SPACE = "▁"           # how the vocabulary writes a space
 BYTE_COST = 14.0           # for each byte of a character without a piece
-REMEMBERED_UNITS = 250_000
+REMEMBERED_UNITS = 400_000
+TOGETHER = 32              # longest unit that is searched along with others
 _UNIT = re.compile(r" *[^ \n]+|\n| +")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
@@ -79,6 +80,13 @@ class Lattice:
         # Every beginning of a piece, with the piece itself or None: a search stops where no piece goes on.
         self.begun: dict[str, tuple[int, float] | None] = {
             p[:i]: None for p in vocabulary.pieces for i in range(1, len(p))} | vocabulary.pieces
+        # The same as a table: (beginning, next character) -> longer beginning, with its piece and cost.
+        number = {"": 0} | {p: i for i, p in enumerate(self.begun, 1)}
+        moves = np.array([(number[p[:-1]] << 21) | ord(p[-1]) for p in self.begun], np.int64)
+        order = np.argsort(moves)
+        self.moves, self.onto = moves[order], order + 1
+        self.ids = np.array([-1, *[p[0] if p else -1 for p in self.begun.values()]], np.int32)
+        self.costs = np.array([0.0, *[p[1] if p else 0.0 for p in self.begun.values()]])
 
     def forward(self, unit: str) -> tuple[list[float], list[list]]:
         """Viterbi: the least cost of reaching each position, and the pieces (start, cost, id) that end there."""
@@ -132,6 +140,56 @@ class Lattice:
                 ids += part
         return ids, reach[-1], more
 
+    def best_of_many(self, units: list[str]) -> list[tuple[bytes, float, float]]:
+        """`best` for many units at once, ids as int32 bytes: one Viterbi over all of them, position by position."""
+        sizes = np.array([len(u) for u in units])
+        codes = np.array([u[:TOGETHER] for u in units], f"<U{TOGETHER}").view(np.uint32).reshape(-1, TOGETHER).T.astype(np.int64)
+        shape = (TOGETHER + 1, len(units))
+        reach, second = np.full(shape, np.inf), np.full(shape, np.inf)
+        piece_of, start_of = np.zeros(shape, np.int32), np.zeros(shape, np.int32)
+        reach[0] = 0.0
+        alone = sizes > TOGETHER  # long units, and characters without a piece, are searched one by one
+        for start in range(TOGETHER):
+            rows = np.nonzero((sizes > start) & ~alone)[0]
+            state = np.zeros(len(rows), np.int64)
+            for end in range(start + 1, TOGETHER + 1):
+                inside = sizes[rows] >= end
+                rows, state = rows[inside], state[inside]
+                if not len(rows):
+                    break
+                move = (state << 21) | codes[end - 1][rows]
+                at = np.minimum(np.searchsorted(self.moves, move), len(self.moves) - 1)
+                known = self.moves[at] == move
+                if end == start + 1:
+                    alone[rows[~known]] = True
+                rows, state = rows[known], self.onto[at[known]]
+                whole = self.ids[state] >= 0
+                if end == start + 1:
+                    alone[rows[~whole]] = True
+                own, piece = rows[whole], state[whole]
+                cost = self.costs[piece]
+                new, old = reach[start][own] + cost, reach[end][own]
+                second[end][own] = np.minimum(np.minimum(np.maximum(old, new), second[end][own]), second[start][own] + cost)
+                reach[end][own] = np.minimum(old, new)
+                better = new < old
+                piece_of[end][own[better]] = self.ids[piece[better]]
+                start_of[end][own[better]] = start
+        at, each, steps = np.where(alone, 0, sizes), np.arange(len(units)), []
+        while at.any():
+            steps.append(np.where(at > 0, piece_of[at, each], -1))
+            at = start_of[at, each] * (at > 0)
+        path = np.array(steps[::-1], np.int32).reshape(len(steps), len(units)).T
+        ends = np.concatenate(([0], np.cumsum((path >= 0).sum(1)))) * 4
+        spelled = path[path >= 0].tobytes()
+        last = np.where(alone, 0, sizes)
+        cost, more = reach[last, each], second[last, each] - reach[last, each]
+        out = [(spelled[a:b], c, m) for a, b, c, m in zip(
+            ends[:-1].tolist(), ends[1:].tolist(), cost.tolist(), more.tolist(), strict=True)]
+        for i in np.nonzero(alone)[0].tolist():
+            ids, own_cost, own_more = self.best(units[i])
+            out[i] = (array("i", ids).tobytes(), own_cost, own_more)
+        return out
+
     def n_best(self, unit: str, n: int) -> list[tuple[float, list[int]]]:
         """Up to `n` cheapest segmentations as (cost, ids), by A* from the end with the forward costs as heuristic."""
         reach, into = self.forward(unit)
@@ -153,31 +211,19 @@ class Lattice:
         return out
 
 
-class _Encoded(dict):
-    """Per unit: ids as int32 bytes, cost, and how much more the next segmentation costs."""
-
-    def __init__(self, lattice: Lattice):
-        super().__init__()
-        self.lattice = lattice
-
-    def __missing__(self, unit: str) -> tuple[bytes, float, float]:
-        ids, cost, more = self.lattice.best(unit)
-        value = self[unit] = (array("i", ids).tobytes(), cost, more)
-        return value
-
-
-def _runners_up(units: list[str], extra: list[float], cost: float, n: int, lattice: Lattice) -> list[dict]:
+def _runners_up(units: list[str], best: list[tuple[bytes, float, float]], cost: float, n: int, lattice: Lattice) -> list[dict]:
     """The next best segmentations of a text: which units change, and to what.
 
     Only the n - 1 units with the cheapest first change can take part in them.
     """
-    more = np.array(extra)
+    more = np.array([b[2] for b in best])
     near = np.arange(len(more)) if len(more) < n else np.sort(np.argpartition(more, n - 2)[:n - 1])
     plans: list[tuple[float, list]] = [(0.0, [])]
     for i in near.tolist() if n > 1 else []:
-        found = lattice.n_best(units[i], n)
-        plans += [(total + own - found[0][0], [*changes, {"unit": i, "piece_ids": ids}])
-                  for total, changes in plans for own, ids in found[1:]]
+        chosen = np.frombuffer(best[i][0], np.int32).tolist()
+        others = [(own, ids) for own, ids in lattice.n_best(units[i], n) if ids != chosen]
+        plans += [(total + own - best[i][1], [*changes, {"unit": i, "piece_ids": ids}])
+                  for total, changes in plans for own, ids in others]
         plans = sorted(plans, key=lambda p: p[0])[:n]
     return [{"cost": cost + total, "changes": changes} for total, changes in plans[1:]]
 
@@ -193,17 +239,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(Vocabulary(*shared.value))
-        known = _Encoded(lattice)
+        known: dict[str, tuple[bytes, float, float]] = {}
         for b in small_batches(batches, "text", 2 << 20):
             joined, costs, others = [], [], []
-            for text in b.column("text").to_pylist():
-                words = _UNIT.findall(" " + text)
+            texts = [_UNIT.findall(" " + text) for text in b.column("text").to_pylist()]
+            if len(known) > REMEMBERED_UNITS:
+                known.clear()
+            new = list(set().union(*texts).difference(known))
+            known.update(zip(new, lattice.best_of_many(new), strict=True))
+            for words in texts:
                 units = list(map(known.__getitem__, words))
                 joined.append(b"".join([u[0] for u in units]))
                 costs.append(sum([u[1] for u in units]))
-                others.append(_runners_up(words, [u[2] for u in units], costs[-1], n, lattice))
-                if len(known) > REMEMBERED_UNITS:
-                    known.clear()
+                others.append(_runners_up(words, units, costs[-1], n, lattice))
             ends = np.cumsum([0, *[len(j) // 4 for j in joined]]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(joined), np.int32)))
             changes = pa.list_(pa.struct({"unit": pa.int32(), "piece_ids": pa.list_(pa.int32())}))
