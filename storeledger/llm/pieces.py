@@ -142,6 +142,8 @@ class Lattice:
 
     def best_of_many(self, units: list[str]) -> list[tuple[bytes, float, float]]:
         """`best` for many units at once, ids as int32 bytes: one Viterbi over all of them, position by position."""
+        if not units:
+            return []
         sizes = np.array([len(u) for u in units])
         codes = np.array([u[:TOGETHER] for u in units], f"<U{TOGETHER}").view(np.uint32).reshape(-1, TOGETHER).T.astype(np.int64)
         shape = (TOGETHER + 1, len(units))
