@@ -29,7 +29,11 @@ def ratio(num: Column, den: Column, *, scale: int = 1, num_integral: bool = Fals
     n = _dec(num, num_integral)
     if scale != 1:
         n = n * F.lit(scale).cast("decimal(5,0)")
-    q = F.try_divide(n, _dec(den, den_integral))
+    d = _dec(den, den_integral)
+    if not den_integral:
+        # In whole cents the quotient keeps enough digits to be rounded only once.
+        n, d = (n * 100).try_cast("decimal(22,0)"), (d * 100).try_cast("decimal(20,0)")
+    q = F.try_divide(n, d)
     return F.round(q, 2).try_cast(out)
 
 

@@ -19,8 +19,8 @@ TRUTHY_FLAGS = ("YES", "Y", "1", "TRUE")
 HIRE_DATE_FORMATS = ("yyyy-M-d", "d-M-yyyy")
 SALE_DATE_FORMATS = ("yyyy-M-d", "d/M/yyyy")
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -23,9 +23,13 @@ DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
 def approx_distinct_products_per_employee(lines: DataFrame) -> DataFrame:
-    """Estimated distinct products each seller sold per period."""
-    return lines.groupBy("employee_id", *PERIOD).agg(
-        F.approx_count_distinct("product_id", DISTINCT_RSD).cast("bigint").alias("distinct_products"))
+    """Distinct products each seller sold per period.
+
+    Counted exactly, in two partial aggregations: for groups this small a
+    sketch per seller and month would be larger and slower.
+    """
+    sold = lines.groupBy("employee_id", *PERIOD, "product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    return sold.groupBy("employee_id", *PERIOD).agg(F.count("product_id").alias("distinct_products"))
 
 
 def approx_distinct_sellers_per_store(lines: DataFrame) -> DataFrame:

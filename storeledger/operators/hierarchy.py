@@ -77,7 +77,7 @@ def manager_chain_depth(employees: DataFrame) -> DataFrame:
     )
 
 
-def reporting_closure(employees: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def reporting_closure(employees: DataFrame) -> DataFrame:
     """All (report_id, manager_id, depth) pairs: depth is the shortest chain length."""
     links = manager_links(employees)
     up = links.select(F.col("employee_id").alias("_via"), F.col("manager_id").alias("_up"))
@@ -86,8 +86,6 @@ def reporting_closure(employees: DataFrame, max_rounds: int | None = None) -> Da
     frontier = reach
     depth = 1
     while not frontier.isEmpty():
-        if max_rounds is not None and depth >= max_rounds:
-            break
         depth += 1
         nxt = (frontier.join(up, frontier["manager_id"] == up["_via"], "inner")
                .select("report_id", F.col("_up").alias("manager_id"))
@@ -95,7 +93,7 @@ def reporting_closure(employees: DataFrame, max_rounds: int | None = None) -> Da
                .distinct())
         new = nxt.join(reach.select("report_id", "manager_id"), ["report_id", "manager_id"], "left_anti")
         new = _checkpointed(new.withColumn("depth", F.lit(depth)))
-        reach = _checkpointed(reach.unionByName(new))
+        reach = reach.unionByName(new)
         frontier = new
     return reach
 

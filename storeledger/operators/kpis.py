@@ -56,7 +56,7 @@ def monthly_kpis(mult: Column | None = None) -> dict[str, Column]:
     cols = {
         "hours_worked": F.col("hours_worked"),
         "total_sales": (F.col("sales") * m.cast("decimal(10,0)")).try_cast(TOTAL),
-        "sales_per_hour": ratio(F.col("kept_sales"), F.col("hours_worked")),
+        "sales_per_hour": ratio(F.col("kept_sales") * m.cast("decimal(10,0)"), F.col("hours_worked")),
         "protection_attach_rate": rate_or_zero(scaled("plans"), scaled("eligible")),
         "membership_attach": ratio(scaled("memberships"), scaled("qty_lines"), scale=100, num_integral=True),
         "service_attach_rate": ratio(scaled("services"), scaled("qty_lines"), scale=100, num_integral=True),

@@ -26,7 +26,7 @@ PERIOD = ["year", "month_num"]
 def month_index(year: Column | str = "year", month: Column | str = "month_num") -> Column:
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
-    return y * 12 + (m - 1)
+    return y.cast("bigint") * 12 + (m - 1)
 
 
 def _year_of(idx: Column) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,20 +37,23 @@ def build_session(app_name: str = "storeledger", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder named by spark.checkpoint.dir.
+    """The cluster-shared folder for checkpoints and staged tables.
 
-    Jobs that cut lineage or stage intermediate tables write below it. When
-    the setting is absent (a laptop or a test), a folder is created under the
-    system temp area and recorded in the session so later calls agree.
+    It is the folder given to `setCheckpointDir`, or else the one named by
+    spark.checkpoint.dir. A local session without either gets a temporary
+    folder. On a cluster that would scatter files over the machines' own disks,
+    so there a missing setting is an error.
     """
     sc = spark.sparkContext
+    d = sc.getCheckpointDir()
+    if d:
+        return os.path.dirname(d.rstrip("/"))  # Spark adds a folder of its own below the one it is given
     d = sc.getConf().get(_CHECKPOINT_KEY, None) or _LOCAL_FALLBACK.get(sc.applicationId)
     if not d:
-        import tempfile
-        d = tempfile.mkdtemp(prefix="storeledger-ckpt-")
-        _LOCAL_FALLBACK[sc.applicationId] = d
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(d)
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
+        d = _LOCAL_FALLBACK[sc.applicationId] = tempfile.mkdtemp(prefix="storeledger-ckpt-")
+    sc.setCheckpointDir(d)
     return d
 
 

@@ -42,9 +42,13 @@ VERSIONS_DDL = schemas.CLEAN_TRANSACTIONS_DDL + ", received_at timestamp, feed_o
 
 
 def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The feed landing folder (or glob) as a stream of raw feed rows."""
+    """The feed landing folder (or glob) as a stream of raw feed rows.
+
+    A delivery counts whatever its modification time: copies may keep an old one,
+    and by default Spark skips files a week older than the newest it has seen.
+    """
     return (spark.readStream.schema(schemas.FEED_DDL)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+            .option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", "36500d").parquet(source))
 
 
 def _run_to_end(writer) -> None:
