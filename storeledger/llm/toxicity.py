@@ -34,14 +34,29 @@ GAIN = 100.0               # scales the tiny per-document n-gram means for the o
 NEUTRAL_WORDS = 40         # added to every text, so that a few words alone decide little
 MIN_TEXTS = 5              # n-grams of fewer training texts carry no weight
 REMEMBERED_WORDS = 400_000
+SIGNS = np.array([-1, 1], np.float32)  # how an error moves the clean and the toxic class
 _EDGES = b"".join(bytes([c]) for c in range(33, 127) if not chr(c).isalnum())
 
 
-def subwords(token: bytes) -> list[int]:
-    """Buckets of a token's n-grams and of the whole word; outer punctuation and A-Z case don't count."""
-    word = b"<" + token.lower().strip(_EDGES) + b">"
-    grams = [zlib.crc32(word[i:i + n]) % BUCKETS for n in SIZES for i in range(len(word) - n + 1)]
-    return grams + [zlib.crc32(word, 1) % BUCKETS]
+def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all n-grams and of the whole words, and the word that each belongs to.
+
+    Outer punctuation and A-Z case don't count. Hashes roll over all words at
+    once; n-grams that would cross from one word into the next are left out.
+    """
+    marked = [b"<" + w.lower().strip(_EDGES) + b">" for w in words]
+    codes = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
+    owner = np.repeat(np.arange(len(marked)), np.fromiter(map(len, marked), np.int64, len(marked)))
+    buckets = [np.fromiter((zlib.crc32(w, 1) for w in marked), np.int64, len(marked)) % BUCKETS]
+    owners, rolled = [np.arange(len(marked))], codes
+    for n in range(2, max(SIZES) + 1):
+        rolled = rolled[:-1] * np.uint64(0x100000001B3) + codes[n - 1:]
+        if n in SIZES:
+            whole = owner[:len(rolled)] == owner[n - 1:]
+            mixed = rolled[whole] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+            buckets.append((mixed % np.uint64(BUCKETS)).astype(np.int64))
+            owners.append(owner[:len(rolled)][whole])
+    return np.concatenate(buckets), np.concatenate(owners)
 
 
 @dataclass(frozen=True)
@@ -51,68 +66,61 @@ class Classifier:
     weights: np.ndarray
     bias: float
 
-    def score_texts(self, texts: Iterable[bytes]) -> Iterator[float]:
-        seen = _WordWeights(self.weights.tolist())
-        for text in texts:
-            words = text.split()
-            mean = sum(map(seen.__getitem__, words)) / (len(words) + NEUTRAL_WORDS)
-            yield 1.0 / (1.0 + math.exp(-max(-60.0, min(60.0, self.bias + mean))))
-            if len(seen) > REMEMBERED_WORDS:
-                seen.clear()
-
-
-class _WordWeights(dict):
-    """Mean n-gram weight of each word, worked out once per distinct word."""
-
-    def __init__(self, weights: list[float]):
-        super().__init__()
-        self.weights = weights
+    def word_weights(self, words: list[bytes]) -> np.ndarray:
+        """Mean n-gram weight of each word."""
+        buckets, owner = subwords(words)
+        return np.bincount(owner, self.weights[buckets], len(words)) / np.bincount(owner, minlength=len(words))
 
-    def __missing__(self, token: bytes) -> float:
-        ids = subwords(token)
-        value = self[token] = sum(self.weights[i] for i in ids) / len(ids)
-        return value
+    def score_texts(self, texts: Iterable[bytes], seen: dict[bytes, float] | None = None) -> list[float]:
+        """Probability of each text to be toxic. `seen` keeps the weights of words from one call to the next."""
+        seen = {} if seen is None else seen
+        if len(seen) > REMEMBERED_WORDS:
+            seen.clear()
+        split = [t.split() for t in texts]
+        new = list(set().union(*split).difference(seen))
+        seen.update(zip(new, self.word_weights(new).tolist(), strict=True))
+        means = (sum(map(seen.__getitem__, words)) / (len(words) + NEUTRAL_WORDS) for words in split)
+        return [1.0 / (1.0 + math.exp(-max(-60.0, min(60.0, self.bias + m)))) for m in means]
 
 
 def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Share of each n-gram bucket in a text's mean word."""
     words = Counter(text.split())
-    ids, shares = [], []
-    for token, n in words.items():
-        own = subwords(token)
-        ids += own
-        shares += [n / len(own)] * len(own)
-    if not ids:
-        return np.zeros(0, np.int64), np.zeros(0, np.float32)
-    buckets, where = np.unique(np.array(ids), return_inverse=True)
-    return buckets.astype(np.int32), (np.bincount(where, shares) / (words.total() + NEUTRAL_WORDS)).astype(np.float32)
-
-
-def train(texts: list[bytes], labels: list[int], dim: int = 12, epochs: int = 12, batch: int = 128,
+    ids, owner = subwords(list(words))
+    shares = (np.fromiter(words.values(), np.float64, len(words)) / np.bincount(owner, minlength=len(words)))[owner]
+    buckets, where = np.unique(ids, return_inverse=True)
+    return buckets, (np.bincount(where, shares, len(buckets)) / (words.total() + NEUTRAL_WORDS)).astype(np.float32)
+
+
+def train(texts: list[bytes], labels: list[int], dim: int = 12, steps: int = 600, batch: int = 128,
           rate: float = 0.02, decay: float = 1e-3, seed: int = 7) -> Classifier:
-    """Trains embeddings and softmax jointly with Adam; the same input gives the same model."""
+    """Trains embeddings and softmax jointly with Adam; the same input gives the same model.
+
+    The number of steps is fixed, so a small set of texts is gone over more often.
+    """
     rng = np.random.default_rng(seed)
     rows = [_features(t) for t in texts]
     common = np.bincount(np.concatenate([r[0] for r in rows]), minlength=BUCKETS) >= MIN_TEXTS
-    rows = [(ids[common[ids]], shares[common[ids]]) for ids, shares in rows]
-    target = np.eye(2, dtype=np.float32)[np.array(labels)]
-    params = [rng.normal(0, 0.05, (BUCKETS, dim)).astype(np.float32) * common[:, None],
+    place, size = np.cumsum(common) - 1, int(common.sum())
+    rows = [(place[ids[common[ids]]], shares[common[ids]]) for ids, shares in rows]
+    target = np.array(labels)
+    params = [rng.normal(0, 0.05, (size, dim)).astype(np.float32),
               rng.normal(0, 0.5, (dim, 2)).astype(np.float32), np.zeros(2, np.float32)]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     step = 0
-    for _ in range(epochs):
+    while step < steps:
         order = rng.permutation(len(rows))
         for part in (order[i:i + batch] for i in range(0, len(order), batch)):
-            x = np.zeros((len(part), BUCKETS), np.float32)
-            for i, r in enumerate(part):
-                x[i, rows[r][0]] = rows[r][1] * GAIN
+            ids, shares = (np.concatenate([rows[r][k] for r in part]) for k in (0, 1))
+            row = np.repeat(np.arange(len(part)), [len(rows[r][0]) for r in part])
             embedding, softmax, bias = params
-            hidden = x @ embedding
-            logits = hidden @ softmax + bias
-            p = np.exp(logits - logits.max(1, keepdims=True))
-            p /= p.sum(1, keepdims=True)
-            error = (p - target[part]) / len(part)
-            grads = [x.T @ (error @ softmax.T) + decay * embedding, hidden.T @ error + decay * softmax, error.sum(0)]
+            toxic = softmax[:, 1] - softmax[:, 0]
+            margin = np.bincount(row, (embedding @ toxic)[ids] * shares, len(part)) * GAIN + bias[1] - bias[0]
+            error = (1 / (1 + np.exp(-margin)) - target[part]) / len(part)
+            # Both classes err by the same amount with opposite signs, so one sum per n-gram gives all gradients.
+            pull = (np.bincount(ids, error[row] * shares, size) * GAIN).astype(np.float32)
+            grads = [np.outer(pull, toxic) + decay * embedding, np.outer(embedding.T @ pull, SIGNS) + decay * softmax,
+                     error.sum() * SIGNS]
             step += 1
             for q, g, m, v in zip(params, grads, first, second, strict=True):
                 m += 0.1 * (g - m)
@@ -120,7 +128,9 @@ def train(texts: list[bytes], labels: list[int], dim: int = 12, epochs: int = 12
                 q -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
     embedding, softmax, bias = params
     toxic = softmax[:, 1] - softmax[:, 0]
-    return Classifier((embedding @ toxic) * GAIN, float(bias[1] - bias[0]))
+    weights = np.zeros(BUCKETS)
+    weights[common] = (embedding @ toxic) * GAIN
+    return Classifier(weights, float(bias[1] - bias[0]))
 
 
 def fit(docs: DataFrame, labels: DataFrame, clean: int = 4000, toxic: int = 1500) -> Classifier:
@@ -145,9 +155,9 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Classifier(*shared.value)
+        model, seen = Classifier(*shared.value), {}
         for b in small_batches(batches, "text"):
-            values = model.score_texts(t or b"" for t in as_bytes(b.column("text")))
+            values = model.score_texts((t or b"" for t in as_bytes(b.column("text"))), seen)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(values, pa.float64())], [*b.schema.names, "toxicity"])
 
     fields = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes)
