@@ -12,6 +12,10 @@ so the corpus is cut into shards in which all copies of a window meet:
 3. Where an anchor has different segments, each travels once to the shard of
    that anchor. A suffix index of the shard tells which of their windows
    occur elsewhere.
+4. An anchor inside a passage that very many texts share can have more
+   different segments than one task should hold. The windows of such a
+   crowded anchor are told apart one by one, by hash, and so spread over all
+   tasks.
 
 Texts are named by hash and size, so copies of a text are worked out once.
 What is returned covers every text, whole; nothing is sampled or capped.
@@ -31,6 +35,7 @@ from pyspark.sql import functions as F
 from storeledger.llm.text import as_bytes, small_batches, stored, whole_text
 
 SHARD_BYTES = 2 << 20      # of corpus text per shard
+CROWD = 50_000             # segments of one anchor that go into one shard, at most
 TEXT = ["_text", "_size"]
 SPANS = "array<struct<start:int,stop:int>>"
 
@@ -109,19 +114,55 @@ def _found_segments(texts: DataFrame, symbols: Callable[[bytes], Symbols], windo
     return texts.mapInArrow(cut, "anchor bigint, digest bigint, _text bigint, _size int, first int, windows int")
 
 
+def _repeats_in_crowds(texts: DataFrame, crowded: DataFrame, symbols: Callable[[bytes], Symbols], window: int) -> DataFrame:
+    """Windows of crowded segments that occur twice: the text and the place of the window in it.
+
+    A text that is read several times gives the same places again, so the
+    smallest and largest place of a window tell whether there are two.
+    """
+    wanted = crowded.groupBy(*TEXT, "anchor", "first", "windows").agg(F.count(F.lit(1)).alias("copies")).groupBy(*TEXT).agg(
+        F.collect_list(F.struct("anchor", "first", "windows", "copies")).alias("_wanted"))
+    names = ["anchor", "digest", *TEXT, "first", "copies"]
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in small_batches(batches, "text"):
+            for row, size, wanted, text in zip(b.column("_text").to_pylist(), b.column("_size").to_pylist(),
+                                               b.column("_wanted").to_pylist(), as_bytes(b.column("text")), strict=True):
+                own = symbols(text)
+                for w in wanted:
+                    at = np.arange(w["first"], w["first"] + w["windows"])
+                    ranges = zip(own.starts[at].tolist(), own.stops[at + window - 1].tolist(), strict=True)
+                    digests = b"".join([xxhash.xxh3_64_digest(own.data[x:y]) for x, y in ranges])
+                    same = [np.full(len(at), v, t) for v, t in ((w["anchor"], np.int64), (row, np.int64), (size, np.int32),
+                                                                (w["copies"], np.int64))]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
+                        same[0], np.frombuffer(digests, "<i8"), same[1], same[2], at.astype(np.int32), same[3])], names)
+
+    windows = stored(texts.join(wanted, TEXT).mapInArrow(
+        single, "anchor bigint, digest bigint, _text bigint, _size int, first int, copies bigint"), "windows")
+    place = F.xxhash64(*TEXT, "first")
+    twice = windows.groupBy("anchor", "digest").agg(
+        F.max("copies").alias("_copies"), F.min(place).alias("_low"), F.max(place).alias("_high")
+    ).where("_copies > 1 or _low < _high").select("anchor", "digest")
+    return windows.join(twice, ["anchor", "digest"]).select(*TEXT, "first")
+
+
 def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], Symbols], window: int, anchor: int,
-                     search: Callable[[list[bytes], np.ndarray, int], list[np.ndarray]]) -> DataFrame:
+                     search: Callable[[list[bytes], np.ndarray, int], list[np.ndarray]], crowd: int = CROWD) -> DataFrame:
     """`docs` (text and any other columns) with `_spans`: runs of window starts that occur elsewhere too.
 
     `search` gets the contents of a shard, how often each occurs, and the
     window; it returns for each content which of its windows occur twice.
+    Anchors with more than `crowd` segments are not put into one shard.
     """
     text = whole_text()
     texts = docs.withColumns({"text": text, "_text": F.xxhash64(text), "_size": F.octet_length(text)})
     found = _found_segments(texts.select("text", *TEXT), symbols, window, anchor)
     # Where all segments of an anchor are equal, their count alone tells that every window repeats.
-    common = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), (F.min("digest") < F.max("digest")).alias("mixed")
-                                         ).where("_n > 1").select("anchor", "mixed")
+    common = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), (F.min("digest") < F.max("digest")).alias("_differ")
+                                         ).where("_n > 1")
+    common = common.select("anchor", F.expr(f"_differ and _n <= {crowd}").alias("mixed"),
+                           F.expr(f"_differ and _n > {crowd}").alias("crowded"))
     found = stored(found.join(common, "anchor"), "segments")
     kinds = found.where("mixed").groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in (*TEXT, "first", "windows")])
@@ -161,8 +202,13 @@ def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], Symbols], windo
     answers = pieces.groupBy("shard").applyInArrow(searched, f"anchor bigint, digest bigint, spans {SPANS}").where("size(spans) > 0")
     own = found.where("mixed").select("anchor", "digest", *TEXT, "first").join(answers, ["anchor", "digest"]).select(
         *TEXT, "first", F.inline("spans"))
-    whole = found.where("not mixed").select(*TEXT, "first", F.lit(0).alias("start"), F.col("windows").alias("stop"))
-    spans = own.unionByName(whole).groupBy(*TEXT).agg(F.collect_set(F.struct(
+    whole = found.where("not mixed and not crowded").select(*TEXT, "first", F.lit(0).alias("start"), F.col("windows").alias("stop"))
+    known = own.unionByName(whole)
+    crowded = found.where("crowded")
+    if not crowded.isEmpty():
+        known = known.unionByName(_repeats_in_crowds(texts.select("text", *TEXT), crowded, symbols, window).select(
+            *TEXT, "first", F.lit(0).alias("start"), F.lit(1).alias("stop")))
+    spans = known.groupBy(*TEXT).agg(F.collect_set(F.struct(
         (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop"))).alias("_spans"))
     return texts.join(spans, TEXT, "left").drop(*TEXT)
 

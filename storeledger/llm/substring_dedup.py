@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from storeledger.llm.fm_index import FmIndex
-from storeledger.llm.repeats import covered, repeated_windows, word_symbols
+from storeledger.llm.repeats import CROWD, covered, repeated_windows, word_symbols
 from storeledger.llm.text import as_bytes, small_batches
 
 ANCHOR_WORDS = 4
@@ -40,7 +40,7 @@ def search_words(contents: list[bytes], copies: np.ndarray, window: int) -> list
             for a, z, n in zip(starts, ends, copies.tolist(), strict=True)]
 
 
-def without_repeats(docs: DataFrame, words: int = 35) -> DataFrame:
+def without_repeats(docs: DataFrame, words: int = 35, crowd: int = CROWD) -> DataFrame:
     """Per document: doc_id, kept (remaining words, joined by spaces), n_words, n_removed."""
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in small_batches(batches, "text"):
@@ -55,5 +55,5 @@ def without_repeats(docs: DataFrame, words: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)],
                                              ["doc_id", "kept", "n_words", "n_removed"])
 
-    marked = repeated_windows(docs.select("doc_id", "text"), word_symbols, words, ANCHOR_WORDS, search_words)
+    marked = repeated_windows(docs.select("doc_id", "text"), word_symbols, words, ANCHOR_WORDS, search_words, crowd)
     return marked.mapInArrow(removed, "doc_id bigint, kept string, n_words bigint, n_removed bigint")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from storeledger.llm.repeats import byte_symbols, covered, repeated_windows
+from storeledger.llm.repeats import CROWD, byte_symbols, covered, repeated_windows
 from storeledger.llm.run_index import RunIndex
 from storeledger.llm.text import as_bytes, small_batches
 
@@ -34,7 +34,7 @@ def search_bytes(contents: list[bytes], copies: np.ndarray, window: int) -> list
             for a, z, n in zip(starts.tolist(), ends.tolist(), copies.tolist(), strict=True)]
 
 
-def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """Per document: doc_id, kept (remaining bytes), n_bytes, n_removed, n_spans (runs removed)."""
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in small_batches(batches, "text"):
@@ -49,5 +49,5 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)],
                                              ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    marked = repeated_windows(docs.select("doc_id", "text"), byte_symbols, length, ANCHOR_BYTES, search_bytes)
+    marked = repeated_windows(docs.select("doc_id", "text"), byte_symbols, length, ANCHOR_BYTES, search_bytes, crowd)
     return marked.mapInArrow(removed, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")

@@ -35,9 +35,10 @@ def removed(units: list, window: int, seen: Counter) -> list[bool]:
     return gone
 
 
+@pytest.mark.parametrize("crowd", [50_000, 2])  # with 2, nearly all shared anchors are too crowded for a shard
 @pytest.mark.parametrize(("operator", "window", "split", "join"), [
     (suffix_dedup.without_repeats, 40, list, bytes), (substring_dedup.without_repeats, 8, bytes.split, b" ".join)])
-def test_repeats_match_brute_force(spark, texts, operator, window, split, join):
+def test_repeats_match_brute_force(spark, texts, operator, window, split, join, crowd):
     units = [(i, split((t or "").encode())) for i, t, _ in texts]
     seen = Counter(tuple(u[k:k + window]) for _, u in units for k in range(len(u) - window + 1))
     want = Counter()
@@ -45,7 +46,7 @@ def test_repeats_match_brute_force(spark, texts, operator, window, split, join):
         gone = removed(u, window, seen)
         want[i, len(u), sum(gone), join([x for x, g in zip(u, gone, strict=True) if not g])] += 1
     got = Counter()
-    for r in operator(spark.createDataFrame(texts, DOCS), window).collect():
+    for r in operator(spark.createDataFrame(texts, DOCS), window, crowd).collect():
         kept = r.kept.encode() if isinstance(r.kept, str) else bytes(r.kept)
         got[r.doc_id, r[2], r.n_removed, kept] += 1
     assert got == want
