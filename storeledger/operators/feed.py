@@ -42,6 +42,20 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     return latest_per_key(typed_feed(feed).where(valid_line()))
 
 
+def unstamped(lines: DataFrame) -> DataFrame:
+    """Clean sales lines of the main export with empty arrival stamps."""
+    return lines.select(*LINE_COLUMNS, F.lit(None).cast("timestamp").alias("received_at"),
+                        F.lit(None).cast("bigint").alias("feed_offset"))
+
+
+def upsert_lines(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stamped lines with the valid lines of `feed` added; the latest received line of each sale key stays.
+
+    Lines without stamps are older than any feed line.
+    """
+    return latest_per_key(lines.unionByName(typed_feed(feed).where(valid_line())))
+
+
 def merge_feed(base: DataFrame, feed: DataFrame) -> DataFrame:
     """Upserts the feed's latest lines into clean sales lines by sale key.
 
@@ -52,9 +66,7 @@ def merge_feed(base: DataFrame, feed: DataFrame) -> DataFrame:
     updates = clean_feed(feed)
     key = list(schemas.SALE_KEY)
     kept = base.join(updates.select(*key), null_safe_equal(base, updates, key), "left_anti")
-    kept = kept.select(*LINE_COLUMNS, F.lit(None).cast("timestamp").alias("received_at"),
-                       F.lit(None).cast("bigint").alias("feed_offset"))
-    return kept.unionByName(updates.select(*MERGED_COLUMNS))
+    return unstamped(kept).unionByName(updates.select(*MERGED_COLUMNS))
 
 
 def late_arrival_report(feed: DataFrame, late_days: int = 2) -> DataFrame:

@@ -12,7 +12,8 @@ from storeledger.operators import (
     approximate, audits, feed as feed_ops, hierarchy, kpis, matching, models, reports, trends,
 )
 from storeledger.plans.core import clean_catalogue, clean_lines, clean_staff, monthly, staged_monthly
-from storeledger.session import staged
+from storeledger.plans.feed_upkeep import apply_deliveries
+from storeledger.session import scratch_path, staged
 from storeledger.sources import tables
 
 
@@ -250,8 +251,12 @@ def department_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- feed (batch) -------------------------------------------------------------------------
 
 def merge_feed_into_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sales lines with the POS feed's corrections and new lines upserted by sale key."""
-    return feed_ops.merge_feed(clean_lines(spark, data_dir), tables.raw_feed(spark, data_dir))
+    """Clean sales lines with the POS feed's corrections and new lines upserted by sale key.
+
+    Builds a new table in the session's shared folder; `feed_upkeep` keeps an existing one up to date.
+    """
+    return apply_deliveries(clean_lines(spark, data_dir), tables.raw_feed(spark, data_dir),
+                            scratch_path(spark, "merged-lines"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
