@@ -11,7 +11,7 @@ tells for that step and character (the CGK embedding). Texts at a small edit
 distance walk alike for long stretches, so they agree in most copied
 characters. Keys made of a few sampled steps, repeated with fresh tables,
 bring similar windows together. Windows start at words chosen by their first
-letters, about one in three, so an item is looked for from several of its
+letters, about one in two, so an item is looked for from several of its
 words and an edit near one of them does not hide it. Every window that shares
 a key with an item is then checked by its exact edit distance.
 
@@ -54,7 +54,7 @@ def _starts(codes: np.ndarray) -> np.ndarray:
     words = np.nonzero((codes[1:-3] > 32) & (codes[:-4] <= 32))[0] + 1
     mixed = (codes[words].astype(np.uint32) * 40503 + codes[words + 1].astype(np.uint32) * 30029
              + codes[words + 2].astype(np.uint32) * 9973)
-    return words[(mixed >> 4) % 3 == 0]
+    return words[(mixed >> 4) % 2 == 0]
 
 
 class Walks:

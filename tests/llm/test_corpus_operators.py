@@ -121,3 +121,18 @@ def test_empty_tables(spark):
     for out in (exact_dedup.exact_copies(none), line_dedup.repeated_lines(none), simhash.near_duplicates(none),
                 suffix_dedup.without_repeats(none), class_lm.score(none, class_lm.train(none))):
         assert out.count() == 0
+
+
+def test_recall_of_items_with_a_tenth_of_their_characters_edited():
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    items = [(i, " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(rng.randint(15, 60))).encode())
+             for i in range(200)]
+    texts = []
+    for _, item in items:
+        edited = bytearray(item)
+        for place in rng.sample(range(len(item)), len(item) // 10):
+            edited[place] = ord(rng.choice(letters))
+        texts.append(b"words before it " + bytes(edited) + b" and after it")
+    found = decontaminate.Searcher(items).search(texts)
+    assert sum(i in {r["item_id"] for r in rows} for i, rows in enumerate(found)) >= 190
