@@ -93,10 +93,11 @@ def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: list[bytes], labels: list[int], dim: int = 12, steps: int = 600, batch: int = 128,
-          rate: float = 0.02, decay: float = 1e-3, seed: int = 7) -> Classifier:
+          rate: float = 0.02, decay: float = 1e-4, seed: int = 7) -> Classifier:
     """Trains embeddings and softmax jointly with Adam; the same input gives the same model.
 
     The number of steps is fixed, so a small set of texts is gone over more often.
+    The learning rate falls to zero, so the result does not hang on the last few batches.
     """
     rng = np.random.default_rng(seed)
     rows = [_features(t) for t in texts]
@@ -125,7 +126,7 @@ def train(texts: list[bytes], labels: list[int], dim: int = 12, steps: int = 600
             for q, g, m, v in zip(params, grads, first, second, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
-                q -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
+                q -= rate * (1 - min(step, steps) / steps) * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
     embedding, softmax, bias = params
     toxic = softmax[:, 1] - softmax[:, 0]
     weights = np.zeros(BUCKETS)
