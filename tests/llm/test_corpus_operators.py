@@ -68,6 +68,19 @@ def test_lines_one_edit_apart_go(spark):
     assert got == {1: [], 2: [0], 3: [0, 1], 4: [], None: []}
 
 
+def test_lines_with_a_few_changed_words_go(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(400)]
+    line = rng.sample(words, 60)
+    few, many = list(line), list(line)
+    few[5], few[31:31], few[50] = "changed", ["added"], "x"
+    many[::4] = ["different"] * 15
+    unspaced = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(80))
+    texts = [" ".join(line), " ".join(few), " ".join(many), unspaced, unspaced[:9] + "一二" + unspaced[12:60] + "三" + unspaced[60:]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).where("n_removed > 0").collect()} == {1, 4}
+
+
 def test_near_copies_link_and_empty_texts_link(spark, texts):
     rows = {r.doc_id: r for r in simhash.near_duplicates(spark.createDataFrame(texts, DOCS)).collect()}
     assert rows[101].component_id == 1 and rows[301].component_id == rows[300].component_id
