@@ -10,10 +10,10 @@ copies the current character and then moves on or stays, as a random table
 tells for that step and character (the CGK embedding). Texts at a small edit
 distance walk alike for long stretches, so they agree in most copied
 characters. Keys made of a few sampled steps, repeated with fresh tables,
-bring similar windows together. Windows start at words chosen by their first
-letters, about one in two, so an item is looked for from several of its
-words and an edit near one of them does not hide it. Every window that shares
-a key with an item is then checked by its exact edit distance.
+bring similar windows together. Windows start at every word, so an item is
+looked for from many places and an edit near one of them does not hide it.
+Every window that shares a key with an item is then checked by its exact edit
+distance.
 
 Items are a bounded set and are read in blocks of `BLOCK_ITEMS`; each block is
 compared with every document. Items of under `MIN_ITEM` bytes and NULL items
@@ -50,11 +50,8 @@ def normalised(text: bytes) -> bytes:
 
 
 def _starts(codes: np.ndarray) -> np.ndarray:
-    """Word starts whose first three bytes select them; one rule for items and documents."""
-    words = np.nonzero((codes[1:-3] > 32) & (codes[:-4] <= 32))[0] + 1
-    mixed = (codes[words].astype(np.uint32) * 40503 + codes[words + 1].astype(np.uint32) * 30029
-             + codes[words + 2].astype(np.uint32) * 9973)
-    return words[(mixed >> 4) % 2 == 0]
+    """Word starts; one rule for items and documents."""
+    return np.nonzero((codes[1:-3] > 32) & (codes[:-4] <= 32))[0] + 1
 
 
 class Walks:

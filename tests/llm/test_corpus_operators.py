@@ -149,3 +149,8 @@ def test_recall_of_items_with_a_tenth_of_their_characters_edited():
         texts.append(b"words before it " + bytes(edited) + b" and after it")
     found = decontaminate.Searcher(items).search(texts)
     assert sum(i in {r["item_id"] for r in rows} for i, rows in enumerate(found)) >= 190
+
+
+def test_short_question_is_found():
+    item = b"who wrote the novel pride and prejudice?"
+    assert decontaminate.Searcher([(1, item)]).search([b"quiz: " + item + b" jane austen"]) == [[{"item_id": 1, "edits": 0}]]
