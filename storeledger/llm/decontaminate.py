@@ -10,8 +10,9 @@ copies the current character and then moves on or stays, as a random table
 tells for that step and character (the CGK embedding). Texts at a small edit
 distance walk alike for long stretches, so they agree in most copied
 characters. Keys made of a few sampled steps, repeated with fresh tables,
-bring similar windows together. Windows start at every word, so an item is
-looked for from many places and an edit near one of them does not hide it.
+bring similar windows together. Windows start at every word, and at every
+character where a script has no spaces, so an item is looked for from many
+places and an edit near one of them does not hide it.
 Every window that shares a key with an item is then checked by its exact edit
 distance.
 
@@ -50,8 +51,19 @@ def normalised(text: bytes) -> bytes:
 
 
 def _starts(codes: np.ndarray) -> np.ndarray:
-    """Word starts; one rule for items and documents."""
-    return np.nonzero((codes[1:-3] > 32) & (codes[:-4] <= 32))[0] + 1
+    """Where windows start; one rule for items and documents.
+
+    That is at words, at characters of three or more bytes (Chinese, Japanese and
+    Thai put no spaces between words), and at each character that follows twelve
+    bytes without white space.
+    """
+    solid = codes > 32
+    unbroken = solid.copy()
+    for step in (1, 2, 4, 4):  # runs of 2, 4, 8 and 12 bytes
+        unbroken[step:] &= unbroken[:-step].copy()
+        unbroken[:step] = False
+    begins = solid[1:-3] & (~solid[:-4] | (codes[1:-3] >= 0xE0) | (unbroken[:-4] & (codes[1:-3] & 0xC0 != 0x80)))
+    return np.nonzero(begins)[0] + 1
 
 
 class Walks:

@@ -154,3 +154,10 @@ def test_recall_of_items_with_a_tenth_of_their_characters_edited():
 def test_short_question_is_found():
     item = b"who wrote the novel pride and prejudice?"
     assert decontaminate.Searcher([(1, item)]).search([b"quiz: " + item + b" jane austen"]) == [[{"item_id": 1, "edits": 0}]]
+
+
+@pytest.mark.parametrize("item", ["下列哪一座城市是法国的首都并且位于塞纳河畔", "ข้อใดต่อไปนี้เป็นเมืองหลวงของประเทศฝรั่งเศส", "acgtcagtcatgcatcgatcgtacgatcagctagcatcgt"])
+def test_items_without_spaces_are_found_inside_running_text(item):
+    around = "中文文本" if item[0] > "z" else "ttgacaggatcc"
+    found = decontaminate.Searcher([(1, item.encode())]).search([(around + item + around).encode()])
+    assert found == [[{"item_id": 1, "edits": 0}]]
