@@ -17,9 +17,11 @@ Every window that shares a key with an item is then checked by its exact edit
 distance.
 
 Items are a bounded set and are read in blocks of `BLOCK_ITEMS`; each block is
-compared with every document. Items of under `MIN_ITEM` bytes and NULL items
-are ignored. NULL and empty documents hold nothing. Repeated items match
-alike; an item held twice is reported once, with its smallest distance found.
+compared with every document. Items of under `MIN_ITEM` bytes are too short for
+windows; they are found where they stand unchanged, as whole words. NULL and
+blank items are ignored. Items without an id are reported with a NULL id. NULL
+and empty documents hold nothing. Repeated items match alike; an item held
+twice is reported once, with its smallest distance found.
 """
 
 from __future__ import annotations
@@ -107,13 +109,52 @@ def edits_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def _joined(before: bytes, after: bytes) -> bool:
+    """Whether a word runs on from `before` to `after`; characters of three or more bytes count as words."""
+    a, b = before[-4:].decode(errors="ignore")[-1:], after[:4].decode(errors="ignore")[:1]
+    return a.isalnum() and b.isalnum() and max(a, b) < "\u0800"
+
+
+class ShortItems:
+    """Finds short items, word for word, by hashes of all stretches of their lengths."""
+
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.by_size: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for n, (_, text) in enumerate(items):
+            if 0 < len(text) < MIN_ITEM:
+                value = sum(c * pow(self.BASE, i, 1 << 64) for i, c in enumerate(text)) % (1 << 64)
+                self.by_size[len(text)][value].append(n)
+
+    def places(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Places of `codes` and the items that probably stand there."""
+        if not self.by_size:
+            return
+        def powers(base: int) -> np.ndarray:
+            factors = np.full(len(codes), base, np.uint64)
+            factors[0] = 1
+            return np.cumprod(factors, dtype=np.uint64)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * powers(self.BASE), dtype=np.uint64)))
+        back = powers(pow(self.BASE, -1, 1 << 64))
+        for size, known in self.by_size.items():
+            hashes = (sums[size:] - sums[:-size]) * back[:len(sums) - size]
+            hints = np.zeros(1 << 20, bool)
+            hints[np.array(list(known), np.uint64) >> np.uint64(44)] = True
+            for at in np.nonzero(hints[hashes >> np.uint64(44)])[0].tolist():
+                for n in known.get(int(hashes[at]), ()):
+                    yield at, n
+
+
 class Searcher:
     """Looks for a block of items in texts."""
 
-    def __init__(self, items: list[tuple[int, bytes]]):
-        self.items, self.walks = [(i, t) for i, t in items if len(t) >= MIN_ITEM], Walks()
+    def __init__(self, items: list[tuple[int | None, bytes]]):
+        self.items, self.walks, self.short = items, Walks(), ShortItems(items)
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, text) in enumerate(self.items):
+            if len(text) < MIN_ITEM:
+                continue
             codes = np.frombuffer(b" " + text + PAD, np.uint8)
             starts = _starts(codes)
             starts = starts[starts - 1 <= len(text) - ROOM]
@@ -126,13 +167,19 @@ class Searcher:
 
     def search(self, texts: list[bytes]) -> list[list[dict]]:
         """Per text: the items it holds and their edit distance."""
-        found: list[dict[int, int]] = [{} for _ in texts]
+        found: list[dict[tuple[bool, int], int]] = [{} for _ in texts]  # items without an id go by their number
         tried: set[tuple[int, int, int]] = set()
         joined = b" " + b"\0".join(texts) + PAD
         begins = np.cumsum([1, *[len(t) + 1 for t in texts]])
         codes = np.frombuffer(joined, np.uint8)
         starts = _starts(codes)
-        for r in range(REPEATS if self.items else 0):
+        for at, n in self.short.places(codes):
+            item_id, item = self.items[n]
+            end = at + len(item)
+            if joined[at:end] == item and not _joined(joined[max(0, at - 4):at], item) and not _joined(item, joined[end:end + 4]):
+                doc = int(np.searchsorted(begins, at, "right")) - 1
+                found[doc][item_id is None, n if item_id is None else item_id] = 0
+        for r in range(REPEATS if self.places else 0):
             keys = self.walks.keys(codes, starts, r)
             maybe = np.nonzero(self.hints[keys & np.uint64(0xFFFFF)])[0]
             maybe = maybe[np.isin(keys[maybe], self.known)]
@@ -140,21 +187,22 @@ class Searcher:
             for key, at, doc in zip(keys[maybe].tolist(), starts[maybe].tolist(), docs.tolist(), strict=True):
                 for n, offset in self.places[key]:
                     item_id, item = self.items[n]
+                    name = (item_id is None, n if item_id is None else item_id)
                     begin = at - int(begins[doc]) - offset
                     slack = int(len(item) * MAX_EDITS)
-                    if item_id in found[doc] or (doc, n, begin // 8) in tried:
+                    if name in found[doc] or (doc, n, begin // 8) in tried:
                         continue
                     tried.add((doc, n, begin // 8))
                     edits = edits_within(item, texts[doc][max(0, begin - slack - 8):max(0, begin + len(item) + slack + 8)])
                     if edits <= slack:
-                        found[doc][item_id] = edits
-        return [[{"item_id": i, "edits": e} for i, e in sorted(f.items())] for f in found]
+                        found[doc][name] = edits
+        return [[{"item_id": None if unnamed else i, "edits": e} for (unnamed, i), e in sorted(f.items())] for f in found]
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All columns of `docs` with `leaks`: the benchmark items (item_id, edits) that each text holds."""
     docs = docs.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
-    items = benchmark.where("text is not null and item_id is not null").select("item_id", "text").distinct()
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
     blocks = -(-items.count() // BLOCK_ITEMS)
     fields = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes)
     for k in range(blocks):

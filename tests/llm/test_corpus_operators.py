@@ -161,3 +161,12 @@ def test_items_without_spaces_are_found_inside_running_text(item):
     around = "中文文本" if item[0] > "z" else "ttgacaggatcc"
     found = decontaminate.Searcher([(1, item.encode())]).search([(around + item + around).encode()])
     assert found == [[{"item_id": 1, "edits": 0}]]
+
+
+def test_short_items_and_items_without_id_are_found(spark):
+    long = "which of these rivers flows through the largest number of countries in europe"
+    items = [(1, "Who wrote Emma?"), (2, "法国的首都"), (None, long), (4, " ")]
+    docs = [(1, 'quiz: "who  wrote emma?" yes'), (2, "问题法国的首都是"), (3, f"so {long} then"), (4, "xwho wrote emma?"), (5, "")]
+    found = decontaminate.leaked_items(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 0), (2, 2, 0), (3, None, 0)}
