@@ -4,16 +4,17 @@ An item counts as leaked when some stretch of a document is within
 `MAX_EDITS` (a fifth) of the item's length in edit distance, after lower-casing
 A-Z and reading every run of white space as one space.
 
-Comparing all stretches would be hopeless, so windows as long as the item are
-found by hashing. A random walk reads a window from its start: each step
+Comparing all stretches would be hopeless, so candidates are found by hashing
+short seeds, about 22 characters from the start of a window; a hash of the whole
+item would seldom survive its edits. A random walk reads each seed: each step
 copies the current character and then moves on or stays, as a random table
 tells for that step and character (the CGK embedding). Texts at a small edit
 distance walk alike for long stretches, so they agree in most copied
 characters. Keys made of a few sampled steps, repeated with fresh tables,
-bring similar windows together. Windows start at every word, and at every
+bring similar seeds together. Windows start at every word, and at every
 character where a script has no spaces, so an item is looked for from many
 places and an edit near one of them does not hide it.
-Every window that shares a key with an item is then checked by its exact edit
+Every place that shares a key with an item is then checked by its exact edit
 distance.
 
 Items are a bounded set and are read in blocks of `BLOCK_ITEMS`; each block is
