@@ -21,6 +21,15 @@ def test_propensity_ranks_held_out_lines(spark, sf001):
     assert auc >= 0.6
 
 
+def test_return_risk_covers_every_line(spark, sf001):
+    lines = core.clean_lines(spark, sf001)
+    risks = reports.return_risk_scores(spark, sf001).groupBy(F.col("sale_date").isNull().alias("undated")).agg(
+        F.count("return_risk").alias("n"), F.min("return_risk").alias("low"), F.max("return_risk").alias("high")).collect()
+    assert {r.undated: r.n for r in risks} == {
+        r.undated: r["count"] for r in lines.groupBy(F.col("sale_date").isNull().alias("undated")).count().collect()}
+    assert all(0 <= r.low <= r.high <= 1 for r in risks)
+
+
 def test_clusters_cover_each_employee_once(spark, sf001):
     c = reports.employee_kpi_clusters(spark, sf001)
     monthly = core.employee_monthly(spark, sf001)
