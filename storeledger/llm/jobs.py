@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import class_lm, decontaminate, exact_dedup, line_dedup, pieces, simhash, substring_dedup, suffix_dedup, toxicity
+from storeledger.llm import (
+    class_lm, decontaminate, exact_dedup, line_dedup, main_text, pieces, simhash, substring_dedup, suffix_dedup, toxicity, whitening,
+)
 from storeledger.llm.text import fold, read_corpus
 
 TOXIC_FROM = 0.7
@@ -57,7 +59,7 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which lines of each document repeat an earlier line of the corpus, up to one edited character?"""
+    """Which lines of each document repeat an earlier line of the corpus, with up to a tenth of its characters edited?"""
     return line_dedup.repeated_lines(read_corpus(spark, data_dir, "documents"))
 
 
@@ -71,3 +73,14 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 35-word passages that also start elsewhere in the corpus?"""
     out = substring_dedup.without_repeats(read_corpus(spark, data_dir, "documents"), words=35)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does each embedding lie on the 32 main components, scaled to equal variance?"""
+    return whitening.whitened(read_corpus(spark, data_dir, "embeddings"), components=32)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What does each web page's article say, without menus, adverts and other furniture?"""
+    return main_text.main_texts(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
