@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storeledger import schemas
 from storeledger.functions import parsing as P
-from storeledger.operators.dedupe import keep_first, split_first
+from storeledger.operators.dedupe import join_null_safe, keep_first, split_first
 
 RAW_PREFIX = "raw_"
 
@@ -195,17 +195,28 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     return kept.select(*schemas.RAW_TRANSACTION_COLUMNS)
 
 
+def counted_transactions(raw: DataFrame) -> DataFrame:
+    """Clean sales lines with `copies`, the number of valid raw lines that share the sale key.
+
+    `quarantine_transactions` takes the keys with several copies from here, so
+    one deduplication serves both tables.
+    """
+    return keep_first(valid_lines(raw), schemas.SALE_KEY, TRANSACTION_ORDER, copies="copies").select(
+        *schemas.RAW_TRANSACTION_COLUMNS, "copies")
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Valid, distinct sales lines with declared types."""
     return dedupe_lines(valid_lines(raw))
 
 
-def quarantine_transactions(raw: DataFrame) -> DataFrame:
+def quarantine_transactions(raw: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Every raw POS line that `clean_transactions` drops, unchanged, with a reason.
 
     missing_employee: no parsable seller. bad_amount: the amount is missing,
     unparsable or rounds to zero. duplicate: another line with the same sale
-    key was kept.
+    key was kept. With the stored result of `counted_transactions`, only lines
+    whose sale key repeats are compared with each other again.
     """
     cols = schemas.RAW_TRANSACTION_COLUMNS
     both = _with_raw(raw, cols, transaction_columns())
@@ -214,6 +225,10 @@ def quarantine_transactions(raw: DataFrame) -> DataFrame:
         F.when(F.col("employee_id").isNull(), F.lit("missing_employee"))
         .otherwise(F.lit("bad_amount")).alias("reason"),
     )
-    _, superseded = split_first(both.where(valid_line()), schemas.SALE_KEY, TRANSACTION_ORDER, _raw(cols))
+    valid = both.where(valid_line())
+    if counted is not None:
+        repeated = counted.where(F.col("copies") > 1).select(*schemas.SALE_KEY)
+        valid = join_null_safe(valid, repeated, schemas.SALE_KEY, "left_semi")
+    _, superseded = split_first(valid, schemas.SALE_KEY, TRANSACTION_ORDER, _raw(cols))
     dups = superseded.select(*[F.col(RAW_PREFIX + c).alias(c) for c in cols], F.lit("duplicate").alias("reason"))
     return rejected.unionByName(dups)

@@ -43,16 +43,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str] | tuple[st
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def keep_first(df: DataFrame, keys: list[str] | tuple[str, ...],
-               order: list[str] | tuple[str, ...]) -> DataFrame:
+def keep_first(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str] | tuple[str, ...],
+               copies: str | None = None) -> DataFrame:
     """One row per key (NULLs equal): the lowest by `order`, ascending, NULL first.
 
-    Columns of the result are the keys followed by the `order` columns.
+    Columns of the result are the keys followed by the `order` columns, and
+    the number of rows of the key under the name `copies`, if given.
     """
+    counts = [F.count(F.lit(1)).alias(copies)] if copies else []
     return (
         df.groupBy(*keys)
-        .agg(F.min(F.struct(*order)).alias(_WIN))
-        .select(*keys, *[F.col(f"{_WIN}.{c}").alias(c) for c in order])
+        .agg(F.min(F.struct(*order)).alias(_WIN), *counts)
+        .select(*keys, *[F.col(f"{_WIN}.{c}").alias(c) for c in order], *([copies] if copies else []))
     )
 
 

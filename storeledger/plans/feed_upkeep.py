@@ -1,59 +1,23 @@
-"""Keeps a stored table of clean sales lines up to date with the POS feed.
-
-The table lives in a folder: every run that finds new deliveries writes a new
-version of the lines and then records it, with the last feed offset that it
-holds, in the `versions` table beside it. Lines and progress therefore change
-together. A run that stops earlier leaves only an unrecorded version behind,
-and the next run starts from the last recorded one, so no delivery is skipped
-or applied twice. A run rewrites the lines once, however many deliveries wait.
-"""
+"""Keeps stored sales lines up to date with the POS feed."""
 
 from __future__ import annotations
 
 import os
-import uuid
-
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-
-from storeledger.operators import feed as feed_ops
-from storeledger.session import path_exists
-
-VERSIONS_DDL = "version bigint, last_offset bigint, folder string"
-
-
-def _latest_version(spark: SparkSession, table_dir: str) -> Row | None:
-    versions = os.path.join(table_dir, "versions")
-    if not path_exists(spark, versions):
-        return None
-    return spark.read.schema(VERSIONS_DDL).parquet(versions).orderBy(F.desc("version")).first()
 
+from pyspark.sql import DataFrame
 
-def _record_version(spark: SparkSession, table_dir: str, version: int, last_offset: int | None, folder: str) -> None:
-    row = spark.createDataFrame([(version, last_offset, folder)], VERSIONS_DDL)
-    row.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "versions"))
+from storeledger.sources.sales_lines import SalesLines
 
 
 def apply_deliveries(base: DataFrame, feed: DataFrame, table_dir: str) -> DataFrame:
     """Upserts all feed lines after the last applied offset into the table in `table_dir`, and returns it.
 
     `base` are the clean sales lines that the table starts from; later runs
-    don't read them. One run at a time may update a table.
+    don't read them. The result has the feed's arrival stamps, NULL for lines
+    of the main export.
     """
-    spark = base.sparkSession
-    latest = _latest_version(spark, table_dir)
-    if latest:
-        lines = spark.read.parquet(os.path.join(table_dir, latest["folder"]))
-        if latest["last_offset"] is not None:
-            feed = feed.where(F.col("feed_offset") > latest["last_offset"])
-    else:
-        lines = feed_ops.unstamped(base)
-    newest = feed.agg(F.max("feed_offset")).first()[0]
-    if latest and newest is None:
-        return lines
-    # Deliveries that arrive from here on belong to the next run.
-    waiting = feed.where(F.col("feed_offset") <= F.lit(newest))
-    folder = f"lines-{uuid.uuid4().hex[:12]}"
-    feed_ops.upsert_lines(lines, waiting).write.parquet(os.path.join(table_dir, folder))
-    _record_version(spark, table_dir, latest["version"] + 1 if latest else 1, newest, folder)
-    return spark.read.parquet(os.path.join(table_dir, folder))
+    table = SalesLines(base.sparkSession, os.path.join(table_dir, "lines"), os.path.join(table_dir, "state"))
+    if not table.is_complete():
+        table.replace(base)
+    table.apply_waiting(feed)
+    return table.read_stamped()

@@ -1,36 +1,29 @@
 """The warehouse refresh: CSV exports → raw tables → clean tables → KPI views.
 
-The three layers live in separate namespaces (`bronze` raw text, `silver`
-clean and quarantine tables, `gold` KPI tables and their `vw_` views). Every
-table is replaced in full, so rerunning — also after a stopped or failed
-run — converges to the same tables without appended copies.
+The three layers live in separate namespaces: `bronze` has the raw text,
+`silver` the clean and quarantine tables, and `gold` the seven KPI views,
+which compute their rows from the clean tables at every read. Every table is
+replaced in full, so rerunning — also after a stopped or failed run —
+converges to the same tables without appended copies. Between refreshes,
+`incremental_refresh` brings the clean sales lines up to date from the feed.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.operators import cleaning, kpis, trends
-from storeledger.plans import core
-from storeledger.session import scratch_path
+from storeledger import schemas
+from storeledger.operators import cleaning
+from storeledger.plans.kpi_views import publish_kpi_views
 from storeledger.sources import csv_exports
-from storeledger.sources.warehouse import publish_view, refresh_table
+from storeledger.sources.sales_lines import SalesLines
+from storeledger.sources.warehouse import attach_table, refresh_table, table_location
 
 RAW_LAYER, CLEAN_LAYER, KPI_LAYER = "bronze", "silver", "gold"
 
-# KPI tables and the names under which they are published as SQL views.
-VIEW_NAMES = {
-    "employee_monthly": "vw_employee_monthly",
-    "product_performance": "vw_product_performance",
-    "coaching_targets": "vw_coaching_targets",
-    "employee_trend": "vw_employee_trend",
-    "employee_scorecard": "vw_employee_scorecard",
-    "department_summary": "vw_department_summary",
-    "store_monthly": "vw_store_monthly",
-}
-
 
 def load_raw_table(spark: SparkSession, csv_path: str, warehouse_dir: str, table: str,
                    loader: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
@@ -51,35 +44,37 @@ def load_raw_transactions(spark: SparkSession, csv_path: str, warehouse_dir: str
                           csv_exports.load_raw_transactions_csv)
 
 
-def kpi_frames(lines: DataFrame, employees: DataFrame, monthly: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The seven KPI results from clean sales lines and employees."""
-    m = monthly if monthly is not None else kpis.employee_monthly(lines, employees)
-    return {
-        "employee_monthly": m,
-        "product_performance": kpis.product_performance(lines),
-        "coaching_targets": trends.coaching_targets(m),
-        "employee_trend": trends.employee_trend(m),
-        "employee_scorecard": trends.employee_scorecard(m),
-        "department_summary": kpis.department_summary(m),
-        "store_monthly": kpis.store_monthly(m),
-    }
+def sales_lines(spark: SparkSession, warehouse_dir: str) -> SalesLines:
+    """The warehouse's stored sales lines, which `silver.pos_transactions` shows."""
+    return SalesLines(spark, table_location(warehouse_dir, CLEAN_LAYER, "pos_transactions"),
+                      table_location(warehouse_dir, CLEAN_LAYER, "pos_transactions_state"))
 
 
-def publish_kpis(lines: DataFrame, employees: DataFrame, warehouse_dir: str) -> dict[str, str]:
-    """Stores the seven KPI tables in `gold` and publishes a `gold.vw_*` view over each.
+def attach_sales_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """`silver.pos_transactions` as it is now."""
+    attach_table(spark, CLEAN_LAYER, "pos_transactions", sales_lines(spark, warehouse_dir).lines_dir,
+                 schemas.CLEAN_TRANSACTIONS_DDL)
+    return spark.table(f"{CLEAN_LAYER}.pos_transactions")
 
-    The employee-month table is stored first and the other six read it back,
-    so the shared base is computed once.
-    """
-    m = refresh_table(kpis.employee_monthly(lines, employees), KPI_LAYER, "employee_monthly", warehouse_dir)
-    frames = kpi_frames(lines, employees, m)
-    spark = lines.sparkSession
-    views = {}
-    for name, view in VIEW_NAMES.items():
-        if name != "employee_monthly":
-            refresh_table(frames[name], KPI_LAYER, name, warehouse_dir)
-        views[name] = publish_view(spark, KPI_LAYER, view, f"`{KPI_LAYER}`.`{name}`")
-    return views
+
+def refresh_employees(raw: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Replaces `silver.employees` and `silver.employees_quarantine`; returns the first."""
+    refresh_table(cleaning.quarantine_employees(raw), CLEAN_LAYER, "employees_quarantine", warehouse_dir)
+    return refresh_table(cleaning.clean_employees(raw), CLEAN_LAYER, "employees", warehouse_dir)
+
+
+def refresh_products(raw: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Replaces `silver.products` and `silver.products_quarantine`; returns the first."""
+    refresh_table(cleaning.quarantine_products(raw), CLEAN_LAYER, "products_quarantine", warehouse_dir)
+    return refresh_table(cleaning.clean_products(raw), CLEAN_LAYER, "products", warehouse_dir)
+
+
+def refresh_transactions(raw: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Replaces `silver.pos_transactions` and `silver.pos_transactions_quarantine` from one deduplication; returns the first."""
+    counted = refresh_table(cleaning.counted_transactions(raw), CLEAN_LAYER, "pos_transactions_counted", warehouse_dir)
+    refresh_table(cleaning.quarantine_transactions(raw, counted), CLEAN_LAYER, "pos_transactions_quarantine", warehouse_dir)
+    sales_lines(raw.sparkSession, warehouse_dir).replace(counted)
+    return attach_sales_lines(raw.sparkSession, warehouse_dir)
 
 
 def full_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
@@ -89,28 +84,27 @@ def full_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Dat
     file or a folder of part files each) and writes all layers below
     `warehouse_dir`. Returns the published whole-business monthly view.
     """
-    import os
-    emp_raw = load_raw_employees(spark, os.path.join(input_dir, "raw_employees"), warehouse_dir)
-    prod_raw = load_raw_products(spark, os.path.join(input_dir, "raw_products"), warehouse_dir)
-    tx_raw = load_raw_transactions(spark, os.path.join(input_dir, "raw_pos_transactions"), warehouse_dir)
-    employees = refresh_table(cleaning.clean_employees(emp_raw), CLEAN_LAYER, "employees", warehouse_dir)
-    refresh_table(cleaning.quarantine_employees(emp_raw), CLEAN_LAYER, "employees_quarantine", warehouse_dir)
-    refresh_table(cleaning.clean_products(prod_raw), CLEAN_LAYER, "products", warehouse_dir)
-    refresh_table(cleaning.quarantine_products(prod_raw), CLEAN_LAYER, "products_quarantine", warehouse_dir)
-    lines = refresh_table(cleaning.clean_transactions(tx_raw), CLEAN_LAYER, "pos_transactions", warehouse_dir)
-    refresh_table(cleaning.quarantine_transactions(tx_raw), CLEAN_LAYER, "pos_transactions_quarantine",
-                  warehouse_dir)
-    views = publish_kpis(lines, employees, warehouse_dir)
-    return spark.table(views["store_monthly"])
-
-
-def publish_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publishes the seven KPI views from the raw tables and lists them with row counts.
-
-    Without `warehouse_dir` the KPI tables go to a fresh folder below the
-    session's shared checkpoint folder.
+    refresh_employees(load_raw_employees(spark, os.path.join(input_dir, "raw_employees"), warehouse_dir), warehouse_dir)
+    refresh_products(load_raw_products(spark, os.path.join(input_dir, "raw_products"), warehouse_dir), warehouse_dir)
+    refresh_transactions(load_raw_transactions(spark, os.path.join(input_dir, "raw_pos_transactions"), warehouse_dir),
+                         warehouse_dir)
+    publish_kpi_views(spark, CLEAN_LAYER, KPI_LAYER)
+    return spark.table(f"{KPI_LAYER}.vw_store_monthly")
+
+
+def incremental_refresh(feed: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Brings the clean sales lines of a refreshed warehouse up to date with the POS feed.
+
+    Applies the feed lines after the last applied offset; the other tables and
+    the views stay as they are, and the views show the merged lines. A session
+    that doesn't know the warehouse's tables and views yet gets them
+    registered. Returns the whole-business monthly view.
     """
-    wh = warehouse_dir or scratch_path(spark, "warehouse")
-    views = publish_kpis(core.clean_lines(spark, data_dir), core.clean_staff(spark, data_dir), wh)
-    rows = [(VIEW_NAMES[name], spark.table(view).count()) for name, view in views.items()]
-    return spark.createDataFrame(rows, "view_name string, row_count bigint")
+    spark = feed.sparkSession
+    sales_lines(spark, warehouse_dir).apply_waiting(feed)
+    attach_sales_lines(spark, warehouse_dir)
+    attach_table(spark, CLEAN_LAYER, "employees", table_location(warehouse_dir, CLEAN_LAYER, "employees"),
+                 schemas.CLEAN_EMPLOYEES_DDL)
+    if not spark.catalog.tableExists(f"{KPI_LAYER}.vw_store_monthly"):
+        publish_kpi_views(spark, CLEAN_LAYER, KPI_LAYER)
+    return spark.table(f"{KPI_LAYER}.vw_store_monthly")

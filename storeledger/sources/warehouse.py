@@ -45,9 +45,19 @@ def refresh_table(df: DataFrame, namespace: str, table: str, warehouse_dir: str,
     return spark.table(f"`{namespace}`.`{table}`")
 
 
-def publish_view(spark: SparkSession, namespace: str, view: str, source_table: str) -> str:
-    """Creates or replaces `namespace.view` as a SQL view over a stored table."""
+def attach_table(spark: SparkSession, namespace: str, table: str, path: str, ddl: str) -> None:
+    """Registers the Parquet files in `path` and its subfolders as `namespace.table`, or tells Spark that they have changed."""
+    name = f"`{namespace}`.`{table}`"
     ensure_namespace(spark, namespace)
-    name = f"`{namespace}`.`{view}`"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {source_table}")
-    return f"{namespace}.{view}"
+    if not _lies_in(spark, name, path):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # external: the files of the earlier table stay
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
+def _lies_in(spark: SparkSession, name: str, path: str) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    location = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first()
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return location is not None and to_path(location["data_type"]).toUri().getPath() == to_path(path).toUri().getPath()
