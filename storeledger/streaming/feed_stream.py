@@ -4,12 +4,8 @@ Deliveries land as Parquet files in a folder; the stream reads them in
 arrival order (`maxFilesPerTrigger` bounds each micro-batch). Progress lives
 in a checkpoint folder, so a stopped job resumes after its last committed
 batch and never skips or repeats a delivery:
-
-* landing and cleaning append to Parquet file sinks, whose commit log makes
-  each micro-batch visible exactly once;
-* the employee-month upkeep uses `foreachBatch` with side effects that are
-  idempotent per batch id (a replayed batch overwrites its own output), and
-  rewrites only the sales periods the batch touches.
+landing and cleaning append to Parquet file sinks, whose commit log makes each
+micro-batch visible exactly once.
 
 Corrections and late lines are never cut off by a watermark: a line for a
 sale months ago still replaces its earlier version, because the latest
@@ -18,30 +14,18 @@ version of each key is chosen from the full history of cleaned versions.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from storeledger import schemas
 from storeledger.operators import feed as feed_ops
-from storeledger.operators.dedupe import join_null_safe
-from storeledger.operators.kpis import employee_monthly
 from storeledger.operators.reports import daily_store_sales
-from storeledger.session import path_exists
-
-PERIOD = ["year", "month_num"]
-MONTHLY_DDL = (
-    "month_num int, year int, employee_id int, first_name string, last_name string, employment_type string, "
-    "position string, department string, hours_worked int, total_sales decimal(20,2), "
-    "sales_per_hour decimal(10,2), protection_attach_rate decimal(10,2), membership_attach decimal(10,2), "
-    "service_attach_rate decimal(10,2), returns_rate decimal(10,2)"
-)
-_MONTHLY_FIELDS = [tuple(f.rsplit(" ", 1)) for f in MONTHLY_DDL.split(", ")]
+
+FILES_PER_TRIGGER = 1000
 VERSIONS_DDL = schemas.CLEAN_TRANSACTIONS_DDL + ", received_at timestamp, feed_offset bigint"
 
 
-def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The feed landing folder (or glob) as a stream of raw feed rows.
 
     A delivery counts whatever its modification time: copies may keep an old one,
@@ -51,33 +35,36 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int =
             .option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", "36500d").parquet(source))
 
 
-def _run_to_end(writer) -> None:
+def run_to_end(writer) -> StreamingQuery:
+    """Runs a stream over everything that has been delivered, then stops it."""
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    return q
 
 
 def land_feed(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-              files_per_trigger: int = 1) -> None:
+              files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Appends every delivered feed row to the landing table exactly once."""
     stream = read_feed_stream(spark, source, files_per_trigger)
-    _run_to_end(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+    run_to_end(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
                 .option("path", table_dir).outputMode("append"))
 
 
-def feed_ingest_exactly_once(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+def feed_ingest_exactly_once(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
+                             files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Lands the feed, then collapses re-sent copies into one row per distinct content."""
-    land_feed(spark, source, table_dir, checkpoint_dir)
+    land_feed(spark, source, table_dir, checkpoint_dir, files_per_trigger)
     return feed_ops.distinct_feed_contents(spark.read.schema(schemas.FEED_DDL).parquet(table_dir))
 
 
 def land_clean_versions(spark: SparkSession, source: str, versions_dir: str, checkpoint_dir: str,
-                        files_per_trigger: int = 1) -> None:
+                        files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Appends every valid feed line, typed like a clean sales line, to the versions table."""
     stream = read_feed_stream(spark, source, files_per_trigger)
     cleaned = feed_ops.typed_feed(stream).where(feed_ops.valid_line())
-    _run_to_end(cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+    run_to_end(cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
                 .option("path", versions_dir).outputMode("append"))
 
 
@@ -85,110 +72,14 @@ def read_versions(spark: SparkSession, versions_dir: str) -> DataFrame:
     return spark.read.schema(VERSIONS_DDL).parquet(versions_dir)
 
 
-def streaming_clean_feed(spark: SparkSession, source: str, versions_dir: str, checkpoint_dir: str) -> DataFrame:
+def streaming_clean_feed(spark: SparkSession, source: str, versions_dir: str, checkpoint_dir: str,
+                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The latest cleaned version of every sale key seen on the feed so far."""
-    land_clean_versions(spark, source, versions_dir, checkpoint_dir)
+    land_clean_versions(spark, source, versions_dir, checkpoint_dir, files_per_trigger)
     return feed_ops.latest_per_key(read_versions(spark, versions_dir))
 
 
-def streaming_store_daily(spark: SparkSession, source: str, versions_dir: str, checkpoint_dir: str) -> DataFrame:
+def streaming_store_daily(spark: SparkSession, source: str, versions_dir: str, checkpoint_dir: str,
+                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Daily sales per store from the feed's latest line versions, by sale date."""
-    return daily_store_sales(streaming_clean_feed(spark, source, versions_dir, checkpoint_dir))
-
-
-class EmployeeMonthUpkeep:
-    """Keeps a period-partitioned employee-month table current as feed batches arrive.
-
-    `base` are the clean sales lines of the main export and `employees` the
-    clean employee rows. Each batch's valid lines are stored under their batch
-    id; then only the periods the batch touches (the periods of its lines and
-    of the versions they replace) are recomputed from base lines plus the
-    latest version of every key, and those partitions are overwritten.
-    """
-
-    def __init__(self, base: DataFrame, employees: DataFrame, state_dir: str):
-        self.spark = base.sparkSession
-        self._base_source = base
-        self._employee_source = employees
-        self.base_dir = os.path.join(state_dir, "base_lines")
-        self.employee_dir = os.path.join(state_dir, "employees")
-        self.versions_dir = os.path.join(state_dir, "versions")
-        self.result_dir = os.path.join(state_dir, "employee_monthly")
-        self.staging_dir = os.path.join(state_dir, "staging")
-
-    @property
-    def base(self) -> DataFrame:
-        """The main export's clean lines, stored once and partitioned by sales period."""
-        return (self.spark.read.schema(schemas.CLEAN_TRANSACTIONS_DDL).parquet(self.base_dir)
-                .select(*schemas.RAW_TRANSACTION_COLUMNS))
-
-    @property
-    def employees(self) -> DataFrame:
-        return self.spark.read.schema(schemas.CLEAN_EMPLOYEES_DDL).parquet(self.employee_dir)
-
-    def initialise(self) -> None:
-        """Stores the starting lines, employees and employee-month table unless present.
-
-        Batches then read these stored tables: the cleaning of the main export
-        runs once, and a batch reads base lines only for the periods it touches
-        (partition pruning) plus the sale-key columns it needs to find replaced
-        lines.
-        """
-        if not path_exists(self.spark, os.path.join(self.base_dir, "_SUCCESS")):
-            self._base_source.write.mode("overwrite").partitionBy(*PERIOD).parquet(self.base_dir)
-        if not path_exists(self.spark, os.path.join(self.employee_dir, "_SUCCESS")):
-            self._employee_source.write.mode("overwrite").parquet(self.employee_dir)
-        if path_exists(self.spark, os.path.join(self.result_dir, "_SUCCESS")):
-            return
-        (employee_monthly(self.base, self.employees).withColumn("_live", F.lit(True)).write.mode("overwrite")
-         .partitionBy(*PERIOD).parquet(self.result_dir))
-
-    def _earlier_lines(self, batch_id: int) -> DataFrame:
-        spark = self.spark
-        earlier = (spark.read.schema(VERSIONS_DDL + ", batch_id long").parquet(self.versions_dir)
-                   .where(F.col("batch_id") < batch_id).drop("batch_id"))
-        return earlier
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = feed_ops.typed_feed(batch).where(feed_ops.valid_line())
-        new.write.mode("overwrite").parquet(os.path.join(self.versions_dir, f"batch_id={batch_id}"))
-        new = spark.read.schema(VERSIONS_DDL).parquet(os.path.join(self.versions_dir, f"batch_id={batch_id}"))
-        key = list(schemas.SALE_KEY)
-        earlier = self._earlier_lines(batch_id)
-        before = self.base.select(*key, *PERIOD).unionByName(earlier.select(*key, *PERIOD))
-        replaced = join_null_safe(before, new.select(*key).distinct(), key, "left_semi")
-        touched = new.select(*PERIOD).unionByName(replaced.select(*PERIOD)).distinct()
-        versions = spark.read.schema(VERSIONS_DDL + ", batch_id long").parquet(self.versions_dir).where(
-            F.col("batch_id") <= batch_id).drop("batch_id")
-        latest = feed_ops.latest_per_key(versions)
-        kept = join_null_safe(self.base, latest.select(*key), key, "left_anti")
-        lines = (join_null_safe(kept, touched, PERIOD, "left_semi")
-                 .unionByName(join_null_safe(latest, touched, PERIOD, "left_semi")
-                              .select(*schemas.RAW_TRANSACTION_COLUMNS)))
-        staging = os.path.join(self.staging_dir, f"batch_id={batch_id}")
-        rows = employee_monthly(lines, self.employees).withColumn("_live", F.lit(True))
-        # One marker row per touched period, so a period left without lines is
-        # still rewritten (to markers only) instead of keeping stale rows.
-        markers = touched.select(*[
-            F.col(c) if c in PERIOD else F.lit(None).cast(t).alias(c) for c, t in _MONTHLY_FIELDS
-        ], F.lit(False).alias("_live"))
-        rows.unionByName(markers).write.mode("overwrite").parquet(staging)
-        (spark.read.schema(MONTHLY_DDL + ", _live boolean").parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(self.result_dir))
-
-    def read(self) -> DataFrame:
-        spark = self.spark
-        return (spark.read.schema(MONTHLY_DDL + ", _live boolean").parquet(self.result_dir)
-                .where(F.col("_live")).select(*[c for c, _ in _MONTHLY_FIELDS]))
-
-
-def streaming_employee_monthly(base: DataFrame, employees: DataFrame, source: str, state_dir: str,
-                               checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Employee-month KPIs kept current from the feed stream, late lines and corrections included."""
-    upkeep = EmployeeMonthUpkeep(base, employees, state_dir)
-    upkeep.initialise()
-    spark = base.sparkSession
-    stream = read_feed_stream(spark, source, files_per_trigger)
-    _run_to_end(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upkeep.apply))
-    return upkeep.read()
+    return daily_store_sales(streaming_clean_feed(spark, source, versions_dir, checkpoint_dir, files_per_trigger))
