@@ -8,11 +8,13 @@ task and only small sketches cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions import parsing as P
 from storeledger.functions.measures import TOTAL
+from storeledger.operators.cleaning import dedupe_lines
+from storeledger.schemas import SALE_KEY
 
 PERIOD = ["year", "month_num"]
 # Relative standard deviation asked of the distinct-count sketches.
@@ -40,17 +42,22 @@ def approx_distinct_sellers_per_store(lines: DataFrame) -> DataFrame:
 
 
 def approx_median_line_amount(lines: DataFrame, employees: DataFrame) -> DataFrame:
-    """Approximate median amount of non-return lines per department and period.
+    """Median amount of non-return lines per department and period.
 
     Lines join employee rows by seller id with fan-out, as the monthly KPIs do.
-    The employee side is one (id, department) row per clean employee row.
+    They are first counted per seller and amount, so the join and the running
+    count see distinct amounts only, and the median has no error.
     """
-    emp = employees.select("employee_id", "department")
-    j = lines.where(F.col("is_return") == 0).select(*PERIOD, "employee_id", "sale_amount").join(emp, "employee_id")
-    return j.groupBy(*PERIOD, "department").agg(
-        F.count(F.lit(1)).cast("bigint").alias("line_count"),
-        F.percentile_approx("sale_amount", 0.5, QUANTILE_ACCURACY).cast("double").alias("median_amount"),
-    )
+    counts = lines.where(F.col("is_return") == 0).groupBy(*PERIOD, "employee_id", "sale_amount").agg(
+        F.count(F.lit(1)).alias("_lines"))
+    staff = employees.groupBy("employee_id", "department").agg(F.count(F.lit(1)).alias("_rows"))
+    amounts = counts.join(staff, "employee_id").groupBy(*PERIOD, "department", "sale_amount").agg(
+        F.sum(F.col("_lines") * F.col("_rows")).alias("_lines"))
+    half = Window.partitionBy(*PERIOD, "department").orderBy("sale_amount")
+    everything = Window.partitionBy(*PERIOD, "department")
+    placed = amounts.select("*", F.sum("_lines").over(half).alias("_up_to"), F.sum("_lines").over(everything).alias("_all"))
+    return placed.where(F.col("_up_to") * 2 >= F.col("_all")).groupBy(*PERIOD, "department").agg(
+        F.max("_all").alias("line_count"), F.min("sale_amount").cast("double").alias("median_amount"))
 
 
 def approx_sales_per_hour_deciles(monthly: DataFrame) -> DataFrame:
@@ -78,23 +85,27 @@ def approx_top_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
         *PERIOD, "product_id", F.col("est_line_count").cast("bigint"), "month_lines")
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability `fraction`, decided by a hash of its content.
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 17, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each row kept independently with probability `fraction`, decided by a hash of its content, or of the columns `by`.
 
     Unlike a sampler that draws per row in partition order, the decision for
     a row does not depend on where or in which order it arrives, so a task
-    recomputed after an executor loss keeps exactly the same rows.
+    recomputed after an executor loss keeps exactly the same rows. Rows that
+    agree in `by` are kept or dropped together.
     """
     scale = 1 << 30
-    u = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)), F.lit(scale))
+    u = F.pmod(F.xxhash64(*[F.col(c) for c in by or df.columns], F.lit(seed)), F.lit(scale))
     return df.where(u < F.lit(int(fraction * scale)))
 
 
 def sampled_monthly_sales_estimate(lines: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """Monthly business sales estimated from a Bernoulli sample of lines."""
-    t = lines.where(F.col("year").isNotNull() & F.col("month_num").isNotNull())
-    s = bernoulli_sample(t, fraction, seed)
-    return s.groupBy(*PERIOD).agg(
+    """Monthly business sales estimated from a Bernoulli sample of sales.
+
+    `lines` are valid lines, deduplicated or not: all copies of a sale are
+    sampled together, so only the sampled ones need to be deduplicated.
+    """
+    sampled = dedupe_lines(bernoulli_sample(lines, fraction, seed, SALE_KEY))
+    return sampled.where(F.col("year").isNotNull() & F.col("month_num").isNotNull()).groupBy(*PERIOD).agg(
         F.count(F.lit(1)).cast("bigint").alias("sampled_lines"),
         (F.sum("sale_amount") / F.lit(fraction)).try_cast(TOTAL).alias("est_total_sales"),
     )

@@ -653,6 +653,8 @@ _MERGED_LINES = f"SELECT {_LINE_COLS} FROM ({MERGE_FEED_INTO_TRANSACTIONS_SQL})
 STREAMING_EMPLOYEE_MONTHLY_SQL = _EMPLOYEE_MONTHLY_BODY.replace(
     f"FROM ({CLEAN_TRANSACTIONS_SQL}) t JOIN", f"FROM ({_MERGED_LINES}) t JOIN")
 
+INCREMENTAL_REFRESH_SQL = STORE_MONTHLY_SQL.replace(_EMPLOYEE_MONTHLY_BODY, STREAMING_EMPLOYEE_MONTHLY_SQL)
+
 _MONTH_KEY = ("month_num", "year", "employee_id", "first_name", "last_name", "employment_type", "position",
               "department")
 _MONTH_MEASURES = ("hours_worked", "total_sales", "sales_per_hour", "protection_attach_rate", "membership_attach",
@@ -846,7 +848,193 @@ FROM a GROUP BY 1, 2, 3
 """
 
 # Oracle SQL by the name of the job it checks.
+APPROX_MEDIAN_LINE_AMOUNT_SQL = f"""
+SELECT t.year, t.month_num, e.department, count(*) AS line_count,
+       CAST(quantile_disc(t.sale_amount, 0.5) AS DOUBLE) AS median_amount
+FROM ({CLEAN_TRANSACTIONS_SQL}) t JOIN ({CLEAN_EMPLOYEES_SQL}) e ON t.employee_id = e.employee_id
+WHERE t.is_return = 0 GROUP BY t.year, t.month_num, e.department
+"""
+
+_CATEGORY = f"(SELECT product_id, min(category) AS category FROM ({CLEAN_PRODUCTS_SQL}) GROUP BY product_id)"
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH t AS MATERIALIZED ({CLEAN_TRANSACTIONS_SQL}), p AS ({CLEAN_PRODUCTS_SQL}),
+totals AS (
+  SELECT product_id, CAST(COALESCE(sum(sale_amount), 0) AS DECIMAL(20,2)) AS total_sales
+  FROM (SELECT product_id FROM t UNION SELECT product_id FROM p) ids LEFT JOIN t USING (product_id)
+  WHERE product_id IS NOT NULL GROUP BY product_id),
+ranked AS (
+  SELECT *, row_number() OVER o AS sales_rank,
+         COALESCE(sum(total_sales) OVER (ORDER BY total_sales DESC, product_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS sales_before,
+         (SELECT sum(total_sales) FROM totals WHERE total_sales > 0) AS everything
+  FROM totals WINDOW o AS (ORDER BY total_sales DESC, product_id))
+SELECT product_id, total_sales, sales_rank, sales_before,
+       CASE WHEN total_sales <= 0 THEN 'C' WHEN sales_before * 100 < everything * 80 THEN 'A'
+            WHEN sales_before * 100 < everything * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""
+
+ATTACH_GAP_DRIVERS_SQL = f"""
+WITH j AS MATERIALIZED (
+  SELECT t.year, t.month_num, e.department, c.category, COALESCE(t.protection_plan_sold, 0) AS plans,
+         CASE WHEN t.protection_eligible = 'YES' THEN 1 ELSE 0 END AS eligible
+  FROM ({CLEAN_TRANSACTIONS_SQL}) t JOIN ({CLEAN_EMPLOYEES_SQL}) e ON t.employee_id = e.employee_id
+  LEFT JOIN {_CATEGORY} c ON t.product_id = c.product_id),
+rated AS (
+  SELECT *, 100.0::DOUBLE * sum(plans) OVER (PARTITION BY year, month_num, category)
+            / NULLIF(sum(eligible) OVER (PARTITION BY year, month_num, category), 0) AS category_rate,
+         100.0::DOUBLE * sum(plans) OVER (PARTITION BY year, month_num)
+            / NULLIF(sum(eligible) OVER (PARTITION BY year, month_num), 0) AS month_rate
+  FROM j)
+SELECT year, month_num, department, sum(eligible) AS eligible_lines,
+       COALESCE(100.0::DOUBLE * sum(plans) / NULLIF(sum(eligible), 0), 0) AS attach_rate,
+       avg(CASE WHEN eligible = 1 THEN category_rate END) AS mix_expected_rate,
+       COALESCE(max(month_rate), 0) AS business_rate
+FROM rated GROUP BY year, month_num, department
+"""
+
+COACHING_OUTCOMES_SQL = f"""
+WITH m AS (
+  SELECT *, lead(protection_attach_rate) OVER (
+             PARTITION BY employee_id ORDER BY year NULLS FIRST, month_num NULLS FIRST, first_name NULLS FIRST,
+             last_name NULLS FIRST, employment_type NULLS FIRST, position NULLS FIRST, department NULLS FIRST)
+           - protection_attach_rate AS next_change
+  FROM ({EMPLOYEE_MONTHLY_SQL})),
+flagged AS (
+  SELECT m.*, c.coaching_reason IS NOT NULL AS target
+  FROM m LEFT JOIN ({COACHING_TARGETS_SQL}) c
+    ON m.year IS NOT DISTINCT FROM c.year AND m.month_num IS NOT DISTINCT FROM c.month_num
+   AND m.employee_id = c.employee_id AND m.first_name IS NOT DISTINCT FROM c.first_name
+   AND m.last_name IS NOT DISTINCT FROM c.last_name AND m.position IS NOT DISTINCT FROM c.position
+   AND m.department IS NOT DISTINCT FROM c.department)
+SELECT year, month_num, count(*) FILTER (target) AS target_count,
+       count(next_change) FILTER (target) AS followed_count,
+       count(*) FILTER (target AND next_change > 0) AS improved_count,
+       {_mean("CASE WHEN target THEN next_change END")} AS avg_target_change,
+       {_mean("CASE WHEN NOT target THEN next_change END")} AS avg_other_change
+FROM flagged GROUP BY year, month_num HAVING count(*) FILTER (target) > 0
+"""
+
+SELLER_DISCOUNT_MONTHLY_SQL = f"""
+WITH prices AS (
+  SELECT DISTINCT ON (product_id) product_id, price FROM ({CLEAN_PRODUCTS_SQL}) ORDER BY product_id, product_name),
+j AS (
+  SELECT t.*, p.price, COALESCE(p.price > 0 AND t.quantity > 0, false) AS priced
+  FROM ({CLEAN_TRANSACTIONS_SQL}) t LEFT JOIN prices p USING (product_id) WHERE t.is_return = 0),
+s AS (
+  SELECT year, month_num, employee_id, count(*) FILTER (priced) AS priced_lines, count(*) FILTER (NOT priced) AS unpriced_lines,
+         COALESCE(sum(price * quantity) FILTER (priced), 0) AS list_value,
+         COALESCE(sum(sale_amount) FILTER (priced), 0) AS sold_value
+  FROM j GROUP BY year, month_num, employee_id)
+SELECT *, list_value - sold_value AS discount_value,
+       {_rdiv("CAST(10000 * 100 * (list_value - sold_value) AS HUGEINT)", "CAST(100 * list_value AS HUGEINT)")} AS discount_pct
+FROM s
+"""
+
+SALES_CHANGE_DRIVERS_SQL = f"""
+WITH t AS MATERIALIZED (
+  SELECT CAST(year AS BIGINT) AS year, month_num, product_id, sale_amount, quantity,
+         COALESCE(is_return = 0 AND product_id IS NOT NULL AND quantity > 0 AND sale_amount > 0, false) AS regular
+  FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE year IS NOT NULL AND month_num IS NOT NULL),
+months AS (SELECT DISTINCT year, month_num FROM t),
+compared AS (SELECT a.* FROM months a JOIN months b ON a.month_num = b.month_num AND a.year = b.year + 1),
+per AS (
+  SELECT m.year, m.month_num, t.product_id, t.year = m.year AS is_now, sum(sale_amount) AS total,
+         sum(sale_amount) FILTER (regular) AS sales, sum(quantity) FILTER (regular) AS units
+  FROM compared m JOIN t ON t.month_num = m.month_num AND t.year IN (m.year, m.year - 1)
+  GROUP BY ALL),
+both_years AS (
+  SELECT year, month_num, product_id, max(total) FILTER (is_now) AS total, max(total) FILTER (NOT is_now) AS prior_total,
+         max(sales) FILTER (is_now) AS sales, max(sales) FILTER (NOT is_now) AS prior,
+         max(units) FILTER (is_now) AS units, max(units) FILTER (NOT is_now) AS prior_units
+  FROM per GROUP BY year, month_num, product_id)
+SELECT year, month_num, category, COALESCE(sum(total), 0) AS total_sales, COALESCE(sum(prior_total), 0) AS prior_sales,
+       COALESCE(sum(sales) FILTER (prior IS NOT NULL), 0) AS kept_sales,
+       COALESCE(sum(prior) FILTER (sales IS NOT NULL), 0) AS prior_kept_sales,
+       COALESCE(sum(CAST(prior AS DOUBLE) * units / prior_units), 0) AS kept_at_prior_prices,
+       COALESCE(sum(sales) FILTER (prior IS NULL), 0) AS new_sales,
+       COALESCE(sum(prior) FILTER (sales IS NULL), 0) AS dropped_sales
+FROM both_years LEFT JOIN {_CATEGORY} c USING (product_id) GROUP BY year, month_num, category
+"""
+
+PERSON_MONTHLY_SALES_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT {_int('employee_id')} AS employee_id, {_norm('first_name')} AS first_name, {_norm('last_name')} AS last_name,
+         {_date('hire_date', '%d-%m-%Y')} AS hire_date
+  FROM raw_employees WHERE {_int('employee_id')} IS NOT NULL),
+counted AS (SELECT *, count(*) OVER (PARTITION BY employee_id) AS people FROM held),
+own AS (SELECT *, min(employee_id) OVER (PARTITION BY first_name, last_name, hire_date) AS lowest FROM counted WHERE people = 1),
+kept AS (SELECT DISTINCT employee_id FROM ({CLEAN_EMPLOYEES_SQL})),
+j AS (
+  SELECT t.year, t.month_num, COALESCE(o.lowest, t.employee_id) AS employee_id,
+         CASE WHEN o.lowest IS NOT NULL THEN 'person'
+              WHEN t.employee_id IN (SELECT employee_id FROM held) THEN 'shared' ELSE 'unknown' END AS credit,
+         o.first_name, o.last_name, o.hire_date, t.sale_amount,
+         o.lowest IS NOT NULL AND t.employee_id NOT IN (SELECT employee_id FROM kept) AS recovered
+  FROM ({CLEAN_TRANSACTIONS_SQL}) t LEFT JOIN own o ON t.employee_id = o.employee_id)
+SELECT year, month_num, employee_id, credit, first_name, last_name, hire_date, count(*) AS line_count,
+       sum(sale_amount) AS total_sales, COALESCE(sum(sale_amount) FILTER (recovered), 0) AS recovered_sales
+FROM j GROUP BY year, month_num, employee_id, credit, first_name, last_name, hire_date
+"""
+
+_RETURNS_JUDGED = f"""
+WITH r AS (
+  SELECT return_no, {_int('record_id')} AS record_id, {_int('product_id')} AS product_id,
+         {_date('return_date', '%d/%m/%Y')} AS return_date, {_norm('reason')} AS reason FROM raw_returns),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY record_id, product_id ORDER BY return_no) AS booking FROM r),
+s AS (SELECT * FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE sale_amount > 0 AND is_return IS DISTINCT FROM 1),
+j AS (
+  SELECT n.*, count(s.sale_amount) AS fitting, min(s.employee_id) AS seller, min(s.year) AS year, min(s.month_num) AS month_num,
+         min(s.sale_date) AS sold, min(s.sale_amount) AS amount
+  FROM numbered n LEFT JOIN s ON n.record_id = s.record_id AND n.product_id IS NOT DISTINCT FROM s.product_id GROUP BY ALL)
+SELECT *, CASE WHEN record_id IS NULL THEN 'no_receipt' WHEN fitting = 0 THEN 'no_sale' WHEN fitting > 1 THEN 'ambiguous'
+               WHEN booking > 1 THEN 'booked_again' ELSE 'accepted' END AS status FROM j
+"""
+
+MATCH_POSTAL_RETURNS_SQL = f"""
+SELECT return_no, record_id, product_id, return_date, reason, status,
+       CASE WHEN fitting = 1 THEN seller END AS employee_id, CASE WHEN fitting = 1 THEN sold END AS sale_date,
+       CASE WHEN fitting = 1 THEN amount END AS sale_amount, CASE WHEN fitting = 1 THEN return_date - sold END AS days_to_return
+FROM ({_RETURNS_JUDGED})
+"""
+
+SETTLE_POSTAL_RETURNS_SQL = f"""
+WITH gross AS (
+  SELECT year, month_num, employee_id, sum(sale_amount) AS gross_sales FROM ({CLEAN_TRANSACTIONS_SQL}) GROUP BY ALL),
+back AS (
+  SELECT year, month_num, seller, count(*) AS n, sum(amount) AS refund FROM ({_RETURNS_JUDGED}) WHERE status = 'accepted' GROUP BY ALL)
+SELECT g.year, g.month_num, g.employee_id, gross_sales, COALESCE(n, 0) AS returned_lines, COALESCE(refund, 0) AS refunded_sales,
+       gross_sales - COALESCE(refund, 0) AS net_sales
+FROM gross g LEFT JOIN back b ON g.employee_id = b.seller AND g.year IS NOT DISTINCT FROM b.year
+  AND g.month_num IS NOT DISTINCT FROM b.month_num
+"""
+
+STREAMING_STORE_DAILY_LATE_CUTOFF_SQL = f"""
+WITH f AS (
+  SELECT *, received_at < sale_date + INTERVAL 30 DAY AS on_time,
+         NULLIF(trim(replace(store, chr(13), ''), ' '), '') AS shop
+  FROM ({_FEED_TYPED}) WHERE sale_date IS NOT NULL AND employee_id IS NOT NULL AND sale_amount <> 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY on_time, record_id, employee_id, sale_date, product_id
+                               ORDER BY received_at DESC, feed_offset DESC) AS version FROM f)
+SELECT shop AS store, sale_date, count(*) FILTER (on_time) AS line_count,
+       COALESCE(sum(sale_amount) FILTER (on_time), 0) AS total_sales,
+       count(*) FILTER (on_time AND is_return = 1) AS return_lines, count(*) FILTER (NOT on_time) AS late_lines,
+       COALESCE(sum(sale_amount) FILTER (NOT on_time), 0) AS late_sales
+FROM ranked WHERE version = 1 OR NOT on_time GROUP BY shop, sale_date
+"""
+
 ORACLE_SQL = {
+    "approx_median_line_amount": APPROX_MEDIAN_LINE_AMOUNT_SQL,
+    "product_abc_classes": PRODUCT_ABC_CLASSES_SQL,
+    "attach_gap_drivers": ATTACH_GAP_DRIVERS_SQL,
+    "coaching_outcomes": COACHING_OUTCOMES_SQL,
+    "seller_discount_monthly": SELLER_DISCOUNT_MONTHLY_SQL,
+    "sales_change_drivers": SALES_CHANGE_DRIVERS_SQL,
+    "person_monthly_sales": PERSON_MONTHLY_SALES_SQL,
+    "match_postal_returns": MATCH_POSTAL_RETURNS_SQL,
+    "settle_postal_returns": SETTLE_POSTAL_RETURNS_SQL,
     "clean_employees": CLEAN_EMPLOYEES_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,
     "clean_transactions": CLEAN_TRANSACTIONS_SQL,

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storeledger.operators.postal_returns import judged_returns, net_sales_sql
 from storeledger.plans.core import clean_lines, clean_staff
 from storeledger.plans.kpi_views import publish_kpi_views
 from storeledger.plans.refresh import (
     CLEAN_LAYER, KPI_LAYER, attach_sales_lines, refresh_employees, refresh_products, refresh_transactions, sales_lines,
 )
-from storeledger.session import scratch_path
+from storeledger.session import scratch_path, staged
 from storeledger.sources import tables
-from storeledger.sources.warehouse import refresh_table
+from storeledger.sources.warehouse import ensure_namespace, refresh_table
 
 
 def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> str:
@@ -112,3 +113,21 @@ def store_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """How did the whole business do each month? Published as `gold.vw_store_monthly`."""
     publish_all(spark, data_dir, warehouse_dir)
     return spark.table(f"{KPI_LAYER}.vw_store_monthly")
+
+
+def settle_postal_returns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """What did each seller sell per month, less the goods sent back by post? Published as `gold.vw_net_sales_monthly`.
+
+    Accepted returns go to `silver.postal_returns`, all others with their
+    status to `silver.postal_returns_quarantine`.
+    """
+    warehouse = _warehouse(spark, warehouse_dir)
+    sales_lines(spark, warehouse).replace(clean_lines(spark, data_dir))
+    lines = attach_sales_lines(spark, warehouse)
+    judged = staged(judged_returns(tables.raw_returns(spark, data_dir), lines))
+    refresh_table(judged.where("status = 'accepted'"), CLEAN_LAYER, "postal_returns", warehouse)
+    refresh_table(judged.where("status <> 'accepted'"), CLEAN_LAYER, "postal_returns_quarantine", warehouse)
+    ensure_namespace(spark, KPI_LAYER)
+    query = net_sales_sql(f"{CLEAN_LAYER}.pos_transactions", f"{CLEAN_LAYER}.postal_returns")
+    spark.sql(f"CREATE OR REPLACE VIEW {KPI_LAYER}.vw_net_sales_monthly AS {query}")
+    return spark.table(f"{KPI_LAYER}.vw_net_sales_monthly")

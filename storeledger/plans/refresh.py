@@ -11,7 +11,6 @@ converges to the same tables without appended copies. Between refreshes,
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,56 +24,52 @@ from storeledger.sources.warehouse import attach_table, refresh_table, table_loc
 RAW_LAYER, CLEAN_LAYER, KPI_LAYER = "bronze", "silver", "gold"
 
 
-def load_raw_table(spark: SparkSession, csv_path: str, warehouse_dir: str, table: str,
-                   loader: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-    """Loads one CSV export into `bronze.<table>`, replacing it, and reads it back."""
-    return refresh_table(loader(spark, csv_path), RAW_LAYER, table, warehouse_dir)
+def load_raw_employees(spark: SparkSession, csv_path: str, warehouse_dir: str, layer: str = RAW_LAYER) -> DataFrame:
+    """Replaces the raw employee table with one CSV export and reads it back."""
+    return refresh_table(csv_exports.load_raw_employees_csv(spark, csv_path), layer, "raw_employees", warehouse_dir)
 
 
-def load_raw_employees(spark: SparkSession, csv_path: str, warehouse_dir: str) -> DataFrame:
-    return load_raw_table(spark, csv_path, warehouse_dir, "raw_employees", csv_exports.load_raw_employees_csv)
+def load_raw_products(spark: SparkSession, csv_path: str, warehouse_dir: str, layer: str = RAW_LAYER) -> DataFrame:
+    """Replaces the raw product table with one CSV export and reads it back."""
+    return refresh_table(csv_exports.load_raw_products_csv(spark, csv_path), layer, "raw_products", warehouse_dir)
 
 
-def load_raw_products(spark: SparkSession, csv_path: str, warehouse_dir: str) -> DataFrame:
-    return load_raw_table(spark, csv_path, warehouse_dir, "raw_products", csv_exports.load_raw_products_csv)
+def load_raw_transactions(spark: SparkSession, csv_path: str, warehouse_dir: str, layer: str = RAW_LAYER) -> DataFrame:
+    """Replaces the raw POS table with one CSV export and reads it back."""
+    return refresh_table(csv_exports.load_raw_transactions_csv(spark, csv_path), layer, "raw_pos_transactions", warehouse_dir)
 
 
-def load_raw_transactions(spark: SparkSession, csv_path: str, warehouse_dir: str) -> DataFrame:
-    return load_raw_table(spark, csv_path, warehouse_dir, "raw_pos_transactions",
-                          csv_exports.load_raw_transactions_csv)
-
-
-def sales_lines(spark: SparkSession, warehouse_dir: str) -> SalesLines:
+def sales_lines(spark: SparkSession, warehouse_dir: str, layer: str = CLEAN_LAYER) -> SalesLines:
     """The warehouse's stored sales lines, which `silver.pos_transactions` shows."""
-    return SalesLines(spark, table_location(warehouse_dir, CLEAN_LAYER, "pos_transactions"),
-                      table_location(warehouse_dir, CLEAN_LAYER, "pos_transactions_state"))
+    return SalesLines(spark, table_location(warehouse_dir, layer, "pos_transactions"),
+                      table_location(warehouse_dir, layer, "pos_transactions_state"))
 
 
-def attach_sales_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def attach_sales_lines(spark: SparkSession, warehouse_dir: str, layer: str = CLEAN_LAYER) -> DataFrame:
     """`silver.pos_transactions` as it is now."""
-    attach_table(spark, CLEAN_LAYER, "pos_transactions", sales_lines(spark, warehouse_dir).lines_dir,
+    attach_table(spark, layer, "pos_transactions", sales_lines(spark, warehouse_dir, layer).lines_dir,
                  schemas.CLEAN_TRANSACTIONS_DDL)
-    return spark.table(f"{CLEAN_LAYER}.pos_transactions")
+    return spark.table(f"{layer}.pos_transactions")
 
 
-def refresh_employees(raw: DataFrame, warehouse_dir: str) -> DataFrame:
+def refresh_employees(raw: DataFrame, warehouse_dir: str, layer: str = CLEAN_LAYER) -> DataFrame:
     """Replaces `silver.employees` and `silver.employees_quarantine`; returns the first."""
-    refresh_table(cleaning.quarantine_employees(raw), CLEAN_LAYER, "employees_quarantine", warehouse_dir)
-    return refresh_table(cleaning.clean_employees(raw), CLEAN_LAYER, "employees", warehouse_dir)
+    refresh_table(cleaning.quarantine_employees(raw), layer, "employees_quarantine", warehouse_dir)
+    return refresh_table(cleaning.clean_employees(raw), layer, "employees", warehouse_dir)
 
 
-def refresh_products(raw: DataFrame, warehouse_dir: str) -> DataFrame:
+def refresh_products(raw: DataFrame, warehouse_dir: str, layer: str = CLEAN_LAYER) -> DataFrame:
     """Replaces `silver.products` and `silver.products_quarantine`; returns the first."""
-    refresh_table(cleaning.quarantine_products(raw), CLEAN_LAYER, "products_quarantine", warehouse_dir)
-    return refresh_table(cleaning.clean_products(raw), CLEAN_LAYER, "products", warehouse_dir)
+    refresh_table(cleaning.quarantine_products(raw), layer, "products_quarantine", warehouse_dir)
+    return refresh_table(cleaning.clean_products(raw), layer, "products", warehouse_dir)
 
 
-def refresh_transactions(raw: DataFrame, warehouse_dir: str) -> DataFrame:
+def refresh_transactions(raw: DataFrame, warehouse_dir: str, layer: str = CLEAN_LAYER) -> DataFrame:
     """Replaces `silver.pos_transactions` and `silver.pos_transactions_quarantine` from one deduplication; returns the first."""
-    counted = refresh_table(cleaning.counted_transactions(raw), CLEAN_LAYER, "pos_transactions_counted", warehouse_dir)
-    refresh_table(cleaning.quarantine_transactions(raw, counted), CLEAN_LAYER, "pos_transactions_quarantine", warehouse_dir)
-    sales_lines(raw.sparkSession, warehouse_dir).replace(counted)
-    return attach_sales_lines(raw.sparkSession, warehouse_dir)
+    counted = refresh_table(cleaning.counted_transactions(raw), layer, "pos_transactions_counted", warehouse_dir)
+    refresh_table(cleaning.quarantine_transactions(raw, counted), layer, "pos_transactions_quarantine", warehouse_dir)
+    sales_lines(raw.sparkSession, warehouse_dir, layer).replace(counted)
+    return attach_sales_lines(raw.sparkSession, warehouse_dir, layer)
 
 
 def full_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:

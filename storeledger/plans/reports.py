@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import (
-    approximate, audits, feed as feed_ops, hierarchy, kpis, matching, models, reports, trends,
+    approximate, audits, feed as feed_ops, hierarchy, insights, kpis, matching, models, postal_returns, reports, trends,
 )
+from storeledger.operators.cleaning import valid_lines
 from storeledger.plans.core import clean_catalogue, clean_lines, clean_staff, monthly, staged_monthly
 from storeledger.plans.feed_upkeep import apply_deliveries
 from storeledger.session import scratch_path, staged
@@ -198,7 +199,46 @@ def approx_distinct_sellers_per_store(spark: SparkSession, data_dir: str) -> Dat
 
 def sampled_monthly_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales estimated from a ten percent sample of lines."""
-    return approximate.sampled_monthly_sales_estimate(clean_lines(spark, data_dir))
+    return approximate.sampled_monthly_sales_estimate(valid_lines(tables.raw_transactions(spark, data_dir)))
+
+
+# --- drivers and outcomes -------------------------------------------------------------------
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products carry the business, and which hardly or never sell?"""
+    return insights.product_abc_classes(clean_lines(spark, data_dir), clean_catalogue(spark, data_dir))
+
+
+def attach_gap_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is a department's attach rate due to the products it sells, or to how well it sells plans?"""
+    return insights.attach_gap_drivers(clean_lines(spark, data_dir), clean_catalogue(spark, data_dir),
+                                       clean_staff(spark, data_dir))
+
+
+def coaching_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do coaching targets improve by their next recorded month?"""
+    return insights.coaching_outcomes(staged_monthly(spark, data_dir))
+
+
+def seller_discount_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much does each seller give away below list price?"""
+    return insights.seller_discount_monthly(clean_lines(spark, data_dir), clean_catalogue(spark, data_dir))
+
+
+def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did a category's sales change because of units, prices, or products that came and went?"""
+    return insights.sales_change_drivers(clean_lines(spark, data_dir), clean_catalogue(spark, data_dir))
+
+
+def person_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What did each person sell, whatever ids they had?"""
+    return insights.person_monthly_sales(clean_lines(spark, data_dir), tables.raw_employees(spark, data_dir),
+                                         clean_staff(spark, data_dir))
+
+
+def match_postal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sale does each entry of the returns register belong to, and why do some have none?"""
+    return postal_returns.match_postal_returns(tables.raw_returns(spark, data_dir), clean_lines(spark, data_dir))
 
 
 # --- hierarchy and matching ----------------------------------------------------------------
@@ -233,7 +273,7 @@ def protection_attach_propensity(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learned probability that each recent line is a return."""
+    """Learned probability that each line is a return."""
     return models.return_risk_scores(clean_lines(spark, data_dir), clean_catalogue(spark, data_dir),
                                      clean_staff(spark, data_dir))
 

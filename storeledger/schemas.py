@@ -22,6 +22,8 @@ RAW_TRANSACTION_COLUMNS = (
     "protection_eligible", "protection_plan_sold", "membership_sold", "service_sold",
     "is_return", "store",
 )
+# The returns centre's register of goods sent back by post.
+RAW_RETURN_COLUMNS = ("return_no", "record_id", "product_id", "return_date", "reason")
 # Columns the POS collector stamps on every delivered feed line.
 FEED_STAMP_COLUMNS = ("feed_offset", "received_at", "source_file")
 

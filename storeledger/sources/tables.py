@@ -12,6 +12,7 @@ RAW_EMPLOYEES = "raw_employees"
 RAW_PRODUCTS = "raw_products"
 RAW_TRANSACTIONS = "raw_pos_transactions"
 RAW_FEED = "raw_pos_feed"
+RAW_RETURNS = "raw_returns"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,3 +38,7 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = schemas.FEED_STAMP_COLUMNS + schemas.RAW_TRANSACTION_COLUMNS
     return read_table(spark, data_dir, RAW_FEED).select(*cols)
+
+
+def raw_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RAW_RETURNS).select(*schemas.RAW_RETURN_COLUMNS)

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from storeledger.operators.reference_sql import ORACLE_SQL
-from storeledger.plans import core, reports
+from storeledger.plans import core, published, reports
 
 JOBS = {
     "clean_employees": core.clean_employees,
@@ -64,8 +64,17 @@ JOBS = {
     "sales_per_hour_outliers": reports.sales_per_hour_outliers,
     "quarantine_summary": reports.quarantine_summary,
     "seller_store_mobility": reports.seller_store_mobility,
+    "approx_median_line_amount": reports.approx_median_line_amount,
+    "product_abc_classes": reports.product_abc_classes,
+    "attach_gap_drivers": reports.attach_gap_drivers,
+    "coaching_outcomes": reports.coaching_outcomes,
+    "seller_discount_monthly": reports.seller_discount_monthly,
+    "sales_change_drivers": reports.sales_change_drivers,
+    "person_monthly_sales": reports.person_monthly_sales,
+    "match_postal_returns": reports.match_postal_returns,
+    "settle_postal_returns": published.settle_postal_returns,
 }
-RAW = ("raw_employees", "raw_products", "raw_pos_transactions", "raw_pos_feed")
+RAW = ("raw_employees", "raw_products", "raw_pos_transactions", "raw_pos_feed", "raw_returns")
 
 
 def _norm(v):
@@ -76,7 +85,7 @@ def _norm(v):
     if isinstance(v, (Decimal, float)):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):
-        return v.date().isoformat()
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat() if v.tzinfo else v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     return v
@@ -86,6 +95,7 @@ def _norm(v):
 def duck(request, data_root):
     d = os.path.join(data_root, request.param)
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in RAW:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(d, t + '.parquet')}')")
     yield d, con
