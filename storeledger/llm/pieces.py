@@ -13,7 +13,9 @@ segmentations of the text are combined exactly from those of its units.
 
 Characters without a piece are spelled as UTF-8 byte pieces, so decoding
 returns every text unchanged. NULL texts count as empty; an empty text is
-the single piece of the leading space.
+the single piece of the leading space. Other columns of the documents pass
+through, unless they have the name of a new one; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -30,17 +32,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.text import small_batches, whole_text
+from storeledger.llm.text import as_bytes, small_batches, whole_text
 
 SPACE = "▁"           # how the vocabulary writes a space
 BYTE_COST = 14.0           # for each byte of a character without a piece
-REMEMBERED_UNITS = 400_000
+REMEMBERED_UNITS = 200_000
+SEARCHED_UNITS = 20_000    # at once
 TOGETHER = 32              # longest unit that is searched along with others
 _UNIT = re.compile(r" *[^ \n]+|\n| +")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 CHANGES = "array<struct<unit:int,piece_ids:array<int>>>"
-ENCODED = f"piece_ids array<int>, cost double, alternatives array<struct<cost:double,changes:{CHANGES}>>"
+ENCODED = f"piece_ids array<int>, cost double, alternatives array<struct<cost:double,changes:{CHANGES}>>, restored boolean"
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,25 @@ class Vocabulary:
         return {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes_)}
 
 
+class Speller:
+    """Turns piece ids back into UTF-8 bytes, many at a time."""
+
+    def __init__(self, spelled: dict[int, bytes]) -> None:
+        by_id = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        self.sizes = np.array([len(p) for p in by_id])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(by_id), np.uint8)
+
+    def texts(self, ids: pa.ListArray) -> list[bytes]:
+        """The text behind each list of ids, without the leading space that encoding adds."""
+        pieces = ids.flatten().to_numpy()
+        sizes = self.sizes[pieces]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        letters = self.letters[np.repeat(self.starts[pieces] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        last = ends[np.cumsum(pa.compute.list_value_length(ids).fill_null(0).to_numpy())].tolist()
+        return [letters[a + 1:b] for a, b in zip([0, *last[:-1]], last, strict=True)]
+
+
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Reads the pieces of a SentencePiece model with byte fallback."""
     import sentencepiece
@@ -231,24 +253,27 @@ def _runners_up(units: list[str], best: list[tuple[bytes, float, float]], cost:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFrame:
-    """All columns of `docs` plus piece_ids, cost, and up to n - 1 alternatives.
+    """All columns of `docs` plus piece_ids, cost, up to n - 1 alternatives, and restored: whether the ids spell the text again.
 
     An alternative names the units of the text that it segments differently,
     by position, with their new pieces; all other units stay as they are.
     """
-    docs = docs.drop("piece_ids", "cost", "alternatives").withColumn("text", whole_text())
+    docs = docs.drop("piece_ids", "cost", "alternatives", "restored").withColumn("text", whole_text())
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.pieces, vocabulary.bytes_))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(Vocabulary(*shared.value))
+        own = Vocabulary(*shared.value)
+        lattice, speller = Lattice(own), Speller(own.spelled())
         known: dict[str, tuple[bytes, float, float]] = {}
-        for b in small_batches(batches, "text", 2 << 20):
+        for b in small_batches(batches, "text", 1 << 20):
             joined, costs, others = [], [], []
             texts = [_UNIT.findall(" " + text) for text in b.column("text").to_pylist()]
-            if len(known) > REMEMBERED_UNITS:
+            units = set().union(*texts)
+            if len(known) + len(units) > REMEMBERED_UNITS:
                 known.clear()
-            new = list(set().union(*texts).difference(known))
-            known.update(zip(new, lattice.best_of_many(new), strict=True))
+            new = list(units.difference(known))
+            for i in range(0, len(new), SEARCHED_UNITS):
+                known.update(zip(new[i:i + SEARCHED_UNITS], lattice.best_of_many(new[i:i + SEARCHED_UNITS]), strict=True))
             for words in texts:
                 units = list(map(known.__getitem__, words))
                 joined.append(b"".join([u[0] for u in units]))
@@ -258,8 +283,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFrame:
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(joined), np.int32)))
             changes = pa.list_(pa.struct({"unit": pa.int32(), "piece_ids": pa.list_(pa.int32())}))
             other = pa.array(others, pa.list_(pa.struct({"cost": pa.float64(), "changes": changes})))
-            yield pa.RecordBatch.from_arrays([*b.columns, ids, pa.array(costs, pa.float64()), other],
-                                             [*b.schema.names, "piece_ids", "cost", "alternatives"])
+            same = [a == t for a, t in zip(speller.texts(ids), as_bytes(b.column("text")), strict=True)]
+            yield pa.RecordBatch.from_arrays([*b.columns, ids, pa.array(costs, pa.float64()), other, pa.array(same)],
+                                             [*b.schema.names, "piece_ids", "cost", "alternatives", "restored"])
 
     fields = ", ".join(f"`{name}` {t}" for name, t in docs.dtypes)
     return docs.mapInArrow(encoded, f"{fields}, {ENCODED}")
@@ -271,9 +297,9 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, to: str = "decoded") -> Data
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.spelled())
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = shared.value.__getitem__
-        for b in batches:
-            texts = [b"".join(map(spelled, ids))[1:].decode() for ids in b.column("piece_ids").to_pylist()]
+        speller = Speller(shared.value)
+        for b in small_batches(batches, "piece_ids", 1 << 20):
+            texts = [t.decode() for t in speller.texts(b.column("piece_ids"))]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], [*b.schema.names, to])
 
     fields = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes)
@@ -282,6 +308,5 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, to: str = "decoded") -> Data
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFrame:
     """Per document: doc_id, n_pieces, piece_ids, cost, alternatives, and whether decoding returns the text."""
-    both = decode(encode(docs.select("doc_id", "text"), vocabulary, n), vocabulary)
-    return both.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "cost", "alternatives",
-                       (F.col("decoded") == F.col("text")).alias("restored"))
+    return encode(docs.select("doc_id", "text"), vocabulary, n).select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "cost", "alternatives", "restored")

@@ -30,6 +30,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, and all others in one struct, where no name can clash with those that an operator adds."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(c for c in docs.columns if c not in columns)]
+    return docs.select(*columns, F.struct(F.lit(True).alias("c"), *others).alias("_others"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Undoes `packed`: the columns of the original table, in its order."""
+    own = [c for c in docs.columns if c != "_others"]
+    place = {c: f"c{i}" for i, c in enumerate(c for c in columns if c not in own)}
+    return docs.select(*[F.col("_others")[place[c]].alias(c) if c in place else F.col(c) for c in columns])
+
+
 def whole_text(c: Column | str = "text") -> Column:
     """The text, with NULL read as the empty text."""
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))
@@ -51,14 +64,17 @@ def fold(doc_id: Column | str, folds: int) -> Column:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cuts Arrow batches so that `column` holds about `max_bytes` per slice, at least one row each.
+    """Cuts Arrow batches so that `column` (texts or lists of 32-bit numbers) holds about `max_bytes` per slice, at least one row each.
 
     A batch of very long texts would otherwise multiply in memory while a task works on it.
     """
     for batch in batches:
         values = batch.column(column)
         start, held = 0, 0
-        sizes = pa.compute.binary_length(values).to_pylist()
+        if pa.types.is_list(values.type):
+            sizes = [4 * (n or 0) for n in pa.compute.list_value_length(values).to_pylist()]
+        else:
+            sizes = pa.compute.binary_length(values).to_pylist()
         for i, n in enumerate(sizes):
             if held and held + (n or 0) > max_bytes:
                 yield batch.slice(start, i - start)
