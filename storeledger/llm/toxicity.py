@@ -11,6 +11,8 @@ text's score is the mean of its words' numbers.
 NULL and empty texts score as texts without evidence (near 0). NULL labels
 are ignored; a document labelled twice counts as toxic if any label says so.
 Without labels of both kinds nothing can be learned, and every text scores 0.
+Of documents that share an id, one text is learned from. Other columns pass
+through, but for one named `toxicity`; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.text import as_bytes, small_batches, whole_text
+from storeledger.llm.text import as_bytes, packed, small_batches, unpacked, whole_text
 
 BUCKETS = 1 << 16          # hashed n-grams
 SIZES = (3, 4, 5)          # n-gram lengths, in bytes
@@ -138,18 +140,24 @@ def fit(docs: DataFrame, labels: DataFrame, clean: int = 4000, toxic: int = 1500
     """Learns from at most `clean` and `toxic` labelled documents of each kind, chosen by a hash of their id."""
     marked = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").alias("_toxic")))
-    known = docs.select("doc_id", whole_text().alias("_text")).join(marked, "doc_id")
-    texts, classes = [], []
-    for kind, most in ((0, clean), (1, toxic)):
-        own = known.where(F.col("_toxic") == kind).orderBy(F.xxhash64("doc_id"), "_text").limit(most)
-        own = own.select("_text").toArrow().column(0).to_pylist()
-        texts += [t.encode() for t in own]
-        classes += [kind] * len(own)
+    order = F.xxhash64("doc_id")
+    known = docs.select("doc_id").distinct().join(marked, "doc_id")
+    chosen = [known.where(F.col("_toxic") == kind).orderBy(order, "doc_id").limit(most) for kind, most in ((0, clean), (1, toxic))]
+    # The ids are few by now, so they go to where the texts are.
+    texts = docs.select("doc_id", whole_text().alias("_text")).join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    rows = texts.groupBy("_toxic", "doc_id").agg(F.min("_text").alias("_text")).orderBy("_toxic", order, "doc_id").toArrow()
+    texts, classes = [t.encode() for t in rows["_text"].to_pylist()], rows["_toxic"].to_pylist()
     if len(set(classes)) < 2:
         return Classifier(np.zeros(BUCKETS), -60.0)
     return train(texts, classes)
 
 
+def drop_toxic(docs: DataFrame, model: Classifier, least: float) -> DataFrame:
+    """The documents that score below `least`."""
+    scored = score(packed(docs, "text"), model)
+    return unpacked(scored.where(F.col("toxicity") < least).drop("toxicity"), docs.columns)
+
+
 def score(docs: DataFrame, model: Classifier) -> DataFrame:
     """All columns of `docs` with `toxicity`, the probability (0 to 1) that the whole text is toxic."""
     docs = docs.drop("toxicity")
