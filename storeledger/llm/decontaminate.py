@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.text import as_bytes, small_batches
+from storeledger.llm.text import as_bytes, packed, small_batches, unpacked
 
 MAX_EDITS = 0.2
 MIN_ITEM = 40
@@ -170,6 +170,7 @@ class Searcher:
         """Per text: the items it holds and their edit distance."""
         found: list[dict[tuple[bool, int], int]] = [{} for _ in texts]  # items without an id go by their number
         tried: set[tuple[int, int, int]] = set()
+        held: dict[tuple[int, int], list[int]] = defaultdict(list)  # where a text holds an item
         joined = b" " + b"\0".join(texts) + PAD
         begins = np.cumsum([1, *[len(t) + 1 for t in texts]])
         codes = np.frombuffer(joined, np.uint8)
@@ -191,12 +192,15 @@ class Searcher:
                     name = (item_id is None, n if item_id is None else item_id)
                     begin = at - int(begins[doc]) - offset
                     slack = int(len(item) * MAX_EDITS)
-                    if name in found[doc] or (doc, n, begin // 8) in tried:
+                    if (doc, n, begin // 8) in tried or found[doc].get(name) == 0:
+                        continue
+                    if any(abs(begin - place) <= slack + 8 for place in held[doc, n]):
                         continue
                     tried.add((doc, n, begin // 8))
                     edits = edits_within(item, texts[doc][max(0, begin - slack - 8):max(0, begin + len(item) + slack + 8)])
                     if edits <= slack:
-                        found[doc][name] = edits
+                        held[doc, n].append(begin)
+                        found[doc][name] = min(edits, found[doc].get(name, edits))
         return [[{"item_id": None if unnamed else i, "edits": e} for (unnamed, i), e in sorted(f.items())] for f in found]
 
 
@@ -231,4 +235,5 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return with_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    clean = with_leaks(packed(docs, "text"), benchmark).where(F.size("leaks") == 0).drop("leaks")
+    return unpacked(clean, docs.columns)

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.text import ascii_lower, whole_text
+from storeledger.llm.text import ascii_lower, packed, unpacked, whole_text
 
 PREFIX_CHARS = 64
 
@@ -72,8 +72,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, one row per distinct text, with the columns of `docs`."""
-    kept = mark_copies(docs, id_col, text_col).where("kept")
-    return kept.dropDuplicates([id_col, "text_sha256"]).select(*docs.columns)
+    kept = mark_copies(packed(docs, id_col, text_col), id_col, text_col).where("kept")
+    return unpacked(kept.dropDuplicates([id_col, "text_sha256"]).select(id_col, text_col, "_others"), docs.columns)
 
 
 def exact_copies(docs: DataFrame) -> DataFrame:
