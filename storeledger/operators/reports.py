@@ -26,11 +26,11 @@ PERIOD = ["year", "month_num"]
 def month_index(year: Column | str = "year", month: Column | str = "month_num") -> Column:
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
-    return y.cast("bigint") * 12 + (m - 1)
+    return y.cast("bigint") * 12 + (m.cast("bigint") - 1)
 
 
 def _year_of(idx: Column) -> Column:
-    return F.floor(idx / 12).cast("int")
+    return F.floor(idx / 12).try_cast("int")
 
 
 def _month_of(idx: Column) -> Column:
@@ -188,7 +188,7 @@ def store_year_over_year(store: DataFrame) -> DataFrame:
     """Whole-business monthly sales against the same month a year earlier."""
     cur = store.where(F.col("year").isNotNull() & F.col("month_num").isNotNull()).select(
         *PERIOD, "store_total_sales")
-    prior = cur.select((F.col("year") + 1).alias("year"), "month_num",
+    prior = cur.select(F.try_add("year", F.lit(1)).alias("year"), "month_num",
                        F.col("store_total_sales").alias("prior_year_sales"))
     j = cur.join(prior, PERIOD, "left")
     chg = (F.col("store_total_sales") - F.col("prior_year_sales")).try_cast(TOTAL)
@@ -353,7 +353,7 @@ def employee_month_gaps(monthly: DataFrame) -> DataFrame:
         "employee_id", _year_of(F.col("_s")).alias("first_year"), _month_of(F.col("_s")).alias("first_month"),
         _year_of(F.col("_e")).alias("last_year"), _month_of(F.col("_e")).alias("last_month"),
         F.col("_n").cast("int").alias("months_recorded"),
-        (F.col("_e") - F.col("_s") + 1 - F.col("_n")).cast("int").alias("months_missing"),
+        (F.col("_e") - F.col("_s") + 1 - F.col("_n")).try_cast("int").alias("months_missing"),
     )
 
 
