@@ -74,43 +74,43 @@ def publish_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def employee_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """How did each employee perform each month? Published as `gold.vw_employee_monthly`."""
+    """Sales, hours worked and rates per employee and sales period; published as `gold.vw_employee_monthly`."""
     publish_all(spark, data_dir, warehouse_dir)
     return spark.table(f"{KPI_LAYER}.vw_employee_monthly")
 
 
 def product_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """What did each product sell each month? Published as `gold.vw_product_performance`."""
+    """Sales, units, attach and return rates per product and sales period; published as `gold.vw_product_performance`."""
     publish_all(spark, data_dir, warehouse_dir)
     return spark.table(f"{KPI_LAYER}.vw_product_performance")
 
 
 def coaching_targets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Which strong sellers attach few protection plans? Published as `gold.vw_coaching_targets`."""
+    """Employee-months with high sales per hour but few protection plans; published as `gold.vw_coaching_targets`."""
     publish_all(spark, data_dir, warehouse_dir)
     return spark.table(f"{KPI_LAYER}.vw_coaching_targets")
 
 
 def employee_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """How do employees change from month to month? Published as `gold.vw_employee_trend`."""
+    """Six KPIs per employee-month against the previous recorded month; published as `gold.vw_employee_trend`."""
     publish_all(spark, data_dir, warehouse_dir)
     return spark.table(f"{KPI_LAYER}.vw_employee_trend")
 
 
 def employee_scorecard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Where does each employee stand now, against their own history? Published as `gold.vw_employee_scorecard`."""
+    """Latest month, changes, history and verdict per employee; published as `gold.vw_employee_scorecard`."""
     publish_all(spark, data_dir, warehouse_dir)
     return spark.table(f"{KPI_LAYER}.vw_employee_scorecard")
 
 
 def department_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """How did each department do each month? Published as `gold.vw_department_summary`."""
+    """Headcount, sales and mean rates per department and sales period; published as `gold.vw_department_summary`."""
     publish_all(spark, data_dir, warehouse_dir)
     return spark.table(f"{KPI_LAYER}.vw_department_summary")
 
 
 def store_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """How did the whole business do each month? Published as `gold.vw_store_monthly`."""
+    """Headcount, sales and mean rates of the whole business per sales period; published as `gold.vw_store_monthly`."""
     publish_all(spark, data_dir, warehouse_dir)
     return spark.table(f"{KPI_LAYER}.vw_store_monthly")
 

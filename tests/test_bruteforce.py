@@ -14,7 +14,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from storeledger import schemas
-from storeledger.operators import approximate, hierarchy, kpis, matching, reports, trends
+from storeledger.operators import approximate, cleaning, hierarchy, kpis, matching, reports, trends
 from storeledger.plans import core
 
 EMP_DDL = schemas.CLEAN_EMPLOYEES_DDL
@@ -228,3 +228,28 @@ def test_sample_is_a_stable_tenth(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     share = a.agg(F.sum("sampled_lines")).first()[0] / lines.count()
     assert 0.09 <= share <= 0.11
+
+
+def test_extreme_periods_do_not_stop_reports(spark):
+    """Every 32-bit year and month is a valid period."""
+    rows = [(2147483647, 1, "5.00"), (2147483646, 1, "4.00"), (2024, -2147483648, "3.00"), (-2147483648, 2147483647, "2.00")]
+    months = spark.createDataFrame(rows, "year int, month_num int, amount string").selectExpr(
+        "month_num", "year", "1 AS employee_id", "'A' AS first_name", "'B' AS last_name", "'F' AS employment_type", "'P' AS position",
+        "'D' AS department", "CAST(amount AS decimal(20,2)) AS total_sales", "CAST(amount AS decimal(20,2)) AS store_total_sales")
+    yearly = {(r.year, r.month_num): r.prior_year_sales for r in reports.store_year_over_year(months).collect()}
+    assert len(yearly) == 4 and float(yearly[2147483647, 1]) == 4.0 and yearly[2147483646, 1] is None
+    assert len(reports.employee_rolling_three_months(months).collect()) == 4
+    assert len(reports.employee_month_gaps(months).collect()) == 1
+    assert len(reports.coaching_streaks(months).collect()) == 4
+
+
+def test_sampled_sales_are_close_and_whole(spark):
+    """A sale's copies are sampled together, and the estimate is near the exact sum."""
+    lines = spark.range(200_000).selectExpr(
+        "CAST(id % 120000 AS int) AS record_id", "1 AS employee_id", "2024 AS year", "5 AS month_num", "'MAY' AS month_name",
+        "DATE'2024-05-01' AS sale_date", "1 AS hours_worked", "2 AS product_id", "'P' AS product_name",
+        "CAST(10 + id % 7 AS decimal(10,2)) AS sale_amount", "1 AS quantity", "'NO' AS protection_eligible",
+        "0 AS protection_plan_sold", "0 AS membership_sold", "0 AS service_sold", "0 AS is_return", "'S' AS store")
+    exact = cleaning.dedupe_lines(lines).selectExpr("sum(sale_amount) AS s").first().s
+    got = approximate.sampled_monthly_sales_estimate(lines).first()
+    assert abs(got.est_total_sales - exact) < exact * 5 / 100 and 11_000 < got.sampled_lines < 13_000
