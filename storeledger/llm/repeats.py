@@ -3,20 +3,23 @@
 All windows of all texts are far too many to shuffle or to index in one place,
 so the corpus is cut into shards in which all copies of a window meet:
 
-1. Each window has an anchor, the run of `anchor` symbols in it with the
-   smallest hash. Equal windows have equal anchors. Neighbouring windows
+1. Each window has an anchor, about a third as long: the run of symbols in it
+   with the smallest hash. Equal windows have equal anchors. Neighbouring windows
    mostly share theirs and travel as one segment.
 2. Segments whose anchor occurs once in the corpus can't hold a repeated
-   window and are dropped. Equal segments are counted; where an anchor has
-   only equal segments, they are copies through and through.
-3. Where an anchor has different segments, each travels once to the shard of
-   that anchor. A suffix index of the shard tells which of their windows
-   occur elsewhere.
+   window and are dropped. Equal segments are counted: all windows of a
+   content that occurs twice are repeated.
+3. Where an anchor has different contents, each travels once to the shard of
+   that anchor. A suffix index of the shard tells which windows of the
+   contents that occur once are found in others.
 4. An anchor inside a passage that very many texts share can have more
-   different segments than one task should hold. The windows of such a
+   different contents than one task should hold. The windows of such a
    crowded anchor are told apart one by one, by hash, and so spread over all
    tasks.
 
+Long anchors keep common phrases from bringing unrelated segments together,
+which is most of what an index would otherwise hold.
+
 Texts are named by hash and size, so copies of a text are worked out once.
 What is returned covers every text, whole; nothing is sampled or capped.
 """
@@ -35,9 +38,10 @@ from pyspark.sql import functions as F
 from storeledger.llm.text import as_bytes, small_batches, stored, whole_text
 
 SHARD_BYTES = 2 << 20      # of corpus text per shard
-CROWD = 50_000             # segments of one anchor that go into one shard, at most
+CROWD = 20_000             # different contents of one anchor that go into one shard, at most
 TEXT = ["_text", "_size"]
-SPANS = "array<struct<start:int,stop:int>>"
+CONTENT = ["anchor", "digest", "copies", *TEXT, "first", "windows"]
+SPAN = "_text bigint, _size int, start int, stop int"
 
 
 @dataclass(frozen=True)
@@ -114,15 +118,20 @@ def _found_segments(texts: DataFrame, symbols: Callable[[bytes], Symbols], windo
     return texts.mapInArrow(cut, "anchor bigint, digest bigint, _text bigint, _size int, first int, windows int")
 
 
+def _wanted(contents: DataFrame) -> DataFrame:
+    """Per text: the contents to be read from it."""
+    return contents.groupBy(*TEXT).agg(F.collect_list(F.struct(*[c for c in CONTENT if c not in TEXT])).alias("_wanted"))
+
+
 def _repeats_in_crowds(texts: DataFrame, crowded: DataFrame, symbols: Callable[[bytes], Symbols], window: int) -> DataFrame:
-    """Windows of crowded segments that occur twice: the text and the place of the window in it.
+    """Repeated windows of crowded contents that occur once, as spans of their text.
 
-    A text that is read several times gives the same places again, so the
-    smallest and largest place of a window tell whether there are two.
+    Contents that occur more often are repeated as a whole, but their windows
+    count here too. A text with copies may be read several times and gives the
+    same places again, so the smallest and largest place of a window tell
+    whether there are two.
     """
-    wanted = crowded.groupBy(*TEXT, "anchor", "first", "windows").agg(F.count(F.lit(1)).alias("copies")).groupBy(*TEXT).agg(
-        F.collect_list(F.struct("anchor", "first", "windows", "copies")).alias("_wanted"))
-    names = ["anchor", "digest", *TEXT, "first", "copies"]
+    names = ["anchor", "window", "copies", *TEXT, "start"]
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in small_batches(batches, "text"):
@@ -133,83 +142,93 @@ def _repeats_in_crowds(texts: DataFrame, crowded: DataFrame, symbols: Callable[[
                     at = np.arange(w["first"], w["first"] + w["windows"])
                     ranges = zip(own.starts[at].tolist(), own.stops[at + window - 1].tolist(), strict=True)
                     digests = b"".join([xxhash.xxh3_64_digest(own.data[x:y]) for x, y in ranges])
-                    same = [np.full(len(at), v, t) for v, t in ((w["anchor"], np.int64), (row, np.int64), (size, np.int32),
-                                                                (w["copies"], np.int64))]
+                    anchor, copies, name = (np.full(len(at), v, np.int64) for v in (w["anchor"], w["copies"], row))
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
-                        same[0], np.frombuffer(digests, "<i8"), same[1], same[2], at.astype(np.int32), same[3])], names)
+                        anchor, np.frombuffer(digests, "<i8"), copies, name, np.full(len(at), size, np.int32),
+                        at.astype(np.int32))], names)
 
-    windows = stored(texts.join(wanted, TEXT).mapInArrow(
-        single, "anchor bigint, digest bigint, _text bigint, _size int, first int, copies bigint"), "windows")
-    place = F.xxhash64(*TEXT, "first")
-    twice = windows.groupBy("anchor", "digest").agg(
+    windows = stored(texts.join(_wanted(crowded), TEXT).mapInArrow(
+        single, "anchor bigint, window bigint, copies bigint, _text bigint, _size int, start int"), "windows")
+    place = F.xxhash64(*TEXT, "start")
+    twice = windows.groupBy("anchor", "window").agg(
         F.max("copies").alias("_copies"), F.min(place).alias("_low"), F.max(place).alias("_high")
-    ).where("_copies > 1 or _low < _high").select("anchor", "digest")
-    return windows.join(twice, ["anchor", "digest"]).select(*TEXT, "first")
+    ).where("_copies > 1 or _low < _high").select("anchor", "window")
+    return windows.where("copies = 1").join(twice, ["anchor", "window"]).select(
+        *TEXT, "start", (F.col("start") + 1).alias("stop"))
 
 
-def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], Symbols], window: int, anchor: int,
+def _repeats_in_shards(texts: DataFrame, contents: DataFrame, symbols: Callable[[bytes], Symbols], window: int,
+                       search: Callable[[list[bytes], np.ndarray, int], list[np.ndarray]], shards: int) -> DataFrame:
+    """Repeated windows of contents that occur once, found by an index per shard, as spans of their text."""
+    names = ["shard", "anchor", "digest", "copies", *TEXT, "first", "content"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for b in small_batches(batches, "text"):
+            out: list[tuple] = []
+            for row, size, wanted, text in zip(b.column("_text").to_pylist(), b.column("_size").to_pylist(),
+                                               b.column("_wanted").to_pylist(), as_bytes(b.column("text")), strict=True):
+                if (row, size) == last:  # copies of a text follow each other
+                    continue
+                last, own = (row, size), symbols(text)
+                for w in wanted:
+                    a, z = own.starts[w["first"]], own.stops[w["first"] + w["windows"] + window - 2]
+                    out.append((w["anchor"] % shards, w["anchor"], w["digest"], w["copies"], row, size, w["first"], own.data[a:z]))
+            if out:
+                kinds = [pa.int64()] * 5 + [pa.int32()] * 2 + [pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
+
+    def searched(shard: pa.Table) -> pa.Table:
+        _, at = np.unique(np.stack([shard.column(c).to_numpy() for c in ("anchor", "digest")]), axis=1, return_index=True)
+        shard = shard.take(at).combine_chunks()  # a text with many copies may have been read in several tasks
+        copies = shard.column("copies").to_numpy()
+        marks = search(shard.column("content").to_pylist(), copies, window)
+        rows, starts, stops = [], [], []
+        for i in np.nonzero(copies == 1)[0].tolist():
+            edges = np.diff(np.concatenate(([0], marks[i].astype(np.int8), [0])))
+            starts.append(np.nonzero(edges == 1)[0])
+            stops.append(np.nonzero(edges == -1)[0])
+            rows.append(np.full(len(starts[-1]), i))
+        rows, starts, stops = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (rows, starts, stops))
+        first = shard.column("first").to_numpy()[rows]
+        return pa.table({"_text": shard.column("_text").take(rows), "_size": shard.column("_size").take(rows),
+                         "start": pa.array(first + starts, pa.int32()), "stop": pa.array(first + stops, pa.int32())})
+
+    pieces = texts.join(_wanted(contents), TEXT).mapInArrow(
+        read, "shard bigint, anchor bigint, digest bigint, copies bigint, _text bigint, _size int, first int, content binary")
+    return pieces.groupBy("shard").applyInArrow(searched, SPAN)
+
+
+def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], Symbols], window: int,
                      search: Callable[[list[bytes], np.ndarray, int], list[np.ndarray]], crowd: int = CROWD) -> DataFrame:
     """`docs` (text and any other columns) with `_spans`: runs of window starts that occur elsewhere too.
 
     `search` gets the contents of a shard, how often each occurs, and the
     window; it returns for each content which of its windows occur twice.
-    Anchors with more than `crowd` segments are not put into one shard.
+    Anchors with more than `crowd` different contents are not put into one shard.
     """
     text = whole_text()
     texts = docs.withColumns({"text": text, "_text": F.xxhash64(text), "_size": F.octet_length(text)})
+    anchor = 1 << max(1, window // 3).bit_length() - 1
     found = _found_segments(texts.select("text", *TEXT), symbols, window, anchor)
-    # Where all segments of an anchor are equal, their count alone tells that every window repeats.
-    common = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), (F.min("digest") < F.max("digest")).alias("_differ")
-                                         ).where("_n > 1")
-    common = common.select("anchor", F.expr(f"_differ and _n <= {crowd}").alias("mixed"),
-                           F.expr(f"_differ and _n > {crowd}").alias("crowded"))
-    found = stored(found.join(common, "anchor"), "segments")
-    kinds = found.where("mixed").groupBy("anchor", "digest").agg(
+    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
+    found = stored(found.join(shared, "anchor"), "segments")
+    contents = found.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in (*TEXT, "first", "windows")])
-    wanted = kinds.groupBy(*TEXT).agg(F.collect_list(F.struct("anchor", "digest", "copies", "first", "windows")).alias("_wanted"))
+    contents = stored(contents, "contents")
+    crowds = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("_kinds"))
     shards = max(1, int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for b in small_batches(batches, "text"):
-            out: list[tuple] = []
-            for key, wanted, text in zip(zip(b.column("_text").to_pylist(), b.column("_size").to_pylist(), strict=True),
-                                         b.column("_wanted").to_pylist(), as_bytes(b.column("text")), strict=True):
-                if key == last:  # copies of a text follow each other
-                    continue
-                last, own = key, symbols(text)
-                for w in wanted:
-                    a, z = own.starts[w["first"]], own.stops[w["first"] + w["windows"] + window - 2]
-                    out.append((w["anchor"] % shards, w["anchor"], w["digest"], w["copies"], own.data[a:z]))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)],
-                                                 ["shard", "anchor", "digest", "copies", "content"])
-
-    def searched(shard: pa.Table) -> pa.Table:
-        _, first = np.unique(np.stack([shard.column(c).to_numpy() for c in ("anchor", "digest")]), axis=1, return_index=True)
-        shard = shard.take(first).combine_chunks()  # a text with many copies may have been read in several tasks
-        marks = search(shard.column("content").to_pylist(), shard.column("copies").to_numpy(), window)
-        spans = []
-        for own in marks:
-            edges = np.diff(np.concatenate(([0], own.astype(np.int8), [0])))
-            spans.append([{"start": a, "stop": z} for a, z in zip(
-                np.nonzero(edges == 1)[0].tolist(), np.nonzero(edges == -1)[0].tolist(), strict=True)])
-        kind = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
-        return pa.table({"anchor": shard.column("anchor"), "digest": shard.column("digest"), "spans": pa.array(spans, kind)})
-
-    pieces = (texts.join(wanted, TEXT).mapInArrow(
-        contents, "shard bigint, anchor bigint, digest bigint, copies bigint, content binary"))
-    answers = pieces.groupBy("shard").applyInArrow(searched, f"anchor bigint, digest bigint, spans {SPANS}").where("size(spans) > 0")
-    own = found.where("mixed").select("anchor", "digest", *TEXT, "first").join(answers, ["anchor", "digest"]).select(
-        *TEXT, "first", F.inline("spans"))
-    whole = found.where("not mixed and not crowded").select(*TEXT, "first", F.lit(0).alias("start"), F.col("windows").alias("stop"))
-    known = own.unionByName(whole)
-    crowded = found.where("crowded")
-    if not crowded.isEmpty():
-        known = known.unionByName(_repeats_in_crowds(texts.select("text", *TEXT), crowded, symbols, window).select(
-            *TEXT, "first", F.lit(0).alias("start"), F.lit(1).alias("stop")))
-    spans = known.groupBy(*TEXT).agg(F.collect_set(F.struct(
-        (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop"))).alias("_spans"))
+    again = contents.where("copies > 1").select("anchor", "digest")
+    spans = found.join(again, ["anchor", "digest"]).select(
+        *TEXT, F.col("first").alias("start"), (F.col("first") + F.col("windows")).alias("stop"))
+    mixed = contents.join(crowds.where(f"_kinds between 2 and {crowd}").select("anchor"), "anchor")
+    spans = spans.unionByName(_repeats_in_shards(texts, mixed, symbols, window, search, shards))
+    crowds = crowds.where(f"_kinds > {max(crowd, 1)}").select("anchor")
+    if not crowds.isEmpty():
+        spans = spans.unionByName(_repeats_in_crowds(
+            texts.select("text", *TEXT), contents.join(crowds, "anchor"), symbols, window))
+    spans = spans.groupBy(*TEXT).agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
     return texts.join(spans, TEXT, "left").drop(*TEXT)
 
 

@@ -20,8 +20,6 @@ from storeledger.llm.fm_index import FmIndex
 from storeledger.llm.repeats import CROWD, covered, repeated_windows, word_symbols
 from storeledger.llm.text import as_bytes, small_batches
 
-ANCHOR_WORDS = 4
-
 
 def search_words(contents: list[bytes], copies: np.ndarray, window: int) -> list[np.ndarray]:
     """Which windows of each content occur more than once in the shard."""
@@ -55,5 +53,5 @@ def without_repeats(docs: DataFrame, words: int = 35, crowd: int = CROWD) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)],
                                              ["doc_id", "kept", "n_words", "n_removed"])
 
-    marked = repeated_windows(docs.select("doc_id", "text"), word_symbols, words, ANCHOR_WORDS, search_words, crowd)
+    marked = repeated_windows(docs.select("doc_id", "text"), word_symbols, words, search_words, crowd)
     return marked.mapInArrow(removed, "doc_id bigint, kept string, n_words bigint, n_removed bigint")

@@ -19,8 +19,6 @@ from storeledger.llm.repeats import CROWD, byte_symbols, covered, repeated_windo
 from storeledger.llm.run_index import RunIndex
 from storeledger.llm.text import as_bytes, small_batches
 
-ANCHOR_BYTES = 16
-
 
 def search_bytes(contents: list[bytes], copies: np.ndarray, window: int) -> list[np.ndarray]:
     """Which windows of each content occur more than once in the shard."""
@@ -49,5 +47,5 @@ def without_repeats(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> D
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)],
                                              ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    marked = repeated_windows(docs.select("doc_id", "text"), byte_symbols, length, ANCHOR_BYTES, search_bytes, crowd)
+    marked = repeated_windows(docs.select("doc_id", "text"), byte_symbols, length, search_bytes, crowd)
     return marked.mapInArrow(removed, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
