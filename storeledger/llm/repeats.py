@@ -118,6 +118,19 @@ def _found_segments(texts: DataFrame, symbols: Callable[[bytes], Symbols], windo
     return texts.mapInArrow(cut, "anchor bigint, digest bigint, _text bigint, _size int, first int, windows int")
 
 
+def _shared_anchors(texts: DataFrame, symbols: Callable[[bytes], Symbols], window: int, anchor: int) -> DataFrame:
+    """Anchors of more than one segment. Segments are cut again later, which costs less than keeping them all."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in small_batches(batches, "text"):
+            anchors = [segments(symbols(text).codes, window, anchor)[0] for text in as_bytes(b.column("text")) if len(text) >= window]
+            if anchors:
+                kinds, n = np.unique(np.concatenate(anchors).view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(n)], ["anchor", "n"])
+
+    return texts.select("text").mapInArrow(cut, "anchor bigint, n bigint").groupBy("anchor").agg(
+        F.sum("n").alias("n")).where("n > 1").select("anchor")
+
+
 def _wanted(contents: DataFrame) -> DataFrame:
     """Per text: the contents to be read from it."""
     return contents.groupBy(*TEXT).agg(F.collect_list(F.struct(*[c for c in CONTENT if c not in TEXT])).alias("_wanted"))
@@ -211,8 +224,7 @@ def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], Symbols], windo
     texts = docs.withColumns({"text": text, "_text": F.xxhash64(text), "_size": F.octet_length(text)})
     anchor = 1 << max(1, window // 3).bit_length() - 1
     found = _found_segments(texts.select("text", *TEXT), symbols, window, anchor)
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
-    found = stored(found.join(shared, "anchor"), "segments")
+    found = stored(found.join(_shared_anchors(texts, symbols, window, anchor), "anchor"), "segments")
     contents = found.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in (*TEXT, "first", "windows")])
     contents = stored(contents, "contents")
