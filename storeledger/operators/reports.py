@@ -368,10 +368,10 @@ def seller_store_mobility(lines: DataFrame, employees: DataFrame) -> DataFrame:
     homes = (employees.select("employee_id", P.store_name("store").alias("_home"))
              .where(F.col("_home").isNotNull()).distinct())
     known = employees.select("employee_id").distinct()
-    per = (lines.join(known, "employee_id", "left_semi")
-           .withColumn("_store", P.store_name("store"))
+    per = (lines.withColumn("_store", P.store_name("store"))
            .groupBy(*PERIOD, "employee_id", "_store")
-           .agg(F.count(F.lit(1)).alias("_n"), F.sum("sale_amount").alias("_s")))
+           .agg(F.count(F.lit(1)).alias("_n"), F.sum("sale_amount").alias("_s"))
+           .join(known, "employee_id", "left_semi"))
     tagged = per.join(homes, (per["employee_id"] == homes["employee_id"]) & (per["_store"] == homes["_home"]),
                       "left").select(per["*"], F.col("_home").isNotNull().alias("_at_home"))
     away = ~F.col("_at_home") & F.col("_store").isNotNull()
