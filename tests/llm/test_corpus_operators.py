@@ -170,3 +170,8 @@ def test_short_items_and_items_without_id_are_found(spark):
     found = decontaminate.leaked_items(spark.createDataFrame(docs, "doc_id bigint, text string"),
                                        spark.createDataFrame(items, "item_id bigint, text string")).collect()
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 0), (2, 2, 0), (3, None, 0)}
+
+
+def test_training_texts_take_six_bytes_per_ngram():
+    buckets, shares = toxicity._features(b"one text among the thousands that training holds at once")
+    assert buckets.nbytes + shares.nbytes == 6 * len(buckets)
