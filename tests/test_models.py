@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from storeledger import schemas
+from storeledger.operators import models
 from storeledger.plans import core, reports
 
 
@@ -45,3 +46,25 @@ def test_forecast_follows_each_department_history(spark, sf001):
     assert len(rows) == 3 * len(last)
     for r in rows:
         assert r.year * 12 + r.month_num - 1 == last[r.department] + r.months_ahead
+
+
+def test_models_clean_their_lines_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for batch in rows:
+            made.add(batch.num_rows)
+            yield batch
+
+    # Made up for the test: 300 sales of three sellers, every fifth sent back, half of them after the scoring start.
+    lines = spark.range(300).selectExpr(
+        "int(id) record_id", "int(id % 3) employee_id", "2024 year", "int(id % 12 + 1) month_num", "'X' month_name",
+        "date_add(date '2024-01-01', int(id)) sale_date", "1 hours_worked", "int(id % 7) product_id", "'P' product_name",
+        "cast(id % 50 + 1 as decimal(10,2)) sale_amount", "1 quantity", "if(id % 2 = 0, 'YES', 'NO') protection_eligible",
+        "int(id % 4 = 0) protection_plan_sold", "0 membership_sold", "0 service_sold", "int(id % 5 = 0) is_return", "'S' store")
+    products = spark.createDataFrame([(1, "P", "C", "B", None, None)], "product_id int, product_name string, category string, "
+                                     "brand string, price decimal(10,2), margin_pct decimal(5,2)")
+    employees = spark.createDataFrame([(1, "D", "FULL-TIME")], "employee_id int, department string, employment_type string")
+    scores = models.return_risk_scores(lines.mapInArrow(counted, lines.schema), products, employees)
+    assert scores.count() == 300
+    assert made.value == 300
