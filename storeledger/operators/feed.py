@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from storeledger import schemas
 from storeledger.functions import parsing as P
 from storeledger.operators.cleaning import TRANSACTION_ORDER, transaction_columns, valid_line
-from storeledger.operators.dedupe import null_safe_equal
+from storeledger.operators.dedupe import join_null_safe, split_likely
+from storeledger.session import stored
 
 LINE_COLUMNS = schemas.RAW_TRANSACTION_COLUMNS
 MERGED_COLUMNS = (*LINE_COLUMNS, "received_at", "feed_offset")
@@ -61,12 +62,13 @@ def merge_feed(base: DataFrame, feed: DataFrame) -> DataFrame:
 
     A feed line replaces the base line with its key or is added; other base
     lines stay, with NULL received_at and feed_offset. Applying the same feed
-    twice gives the same result.
+    twice gives the same result. `base` is read twice, so store it first.
     """
-    updates = clean_feed(feed)
-    key = list(schemas.SALE_KEY)
-    kept = base.join(updates.select(*key), null_safe_equal(base, updates, key), "left_anti")
-    return unstamped(kept).unionByName(updates.select(*MERGED_COLUMNS))
+    updates = stored(clean_feed(feed), "feed-versions")
+    keys = updates.select(*schemas.SALE_KEY, F.lit(True).alias("_new"))
+    likely, others = split_likely(base, keys, schemas.SALE_KEY)
+    kept = join_null_safe(likely, keys, schemas.SALE_KEY, "left").where("_new IS NULL").drop("_new")
+    return unstamped(others.unionByName(kept)).unionByName(updates.select(*MERGED_COLUMNS))
 
 
 def late_arrival_report(feed: DataFrame, late_days: int = 2) -> DataFrame:

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from storeledger import schemas
 from storeledger.operators import feed as feed_ops
-from storeledger.operators.dedupe import join_null_safe
+from storeledger.operators.dedupe import join_null_safe, likely_among, split_likely
 from storeledger.session import path_exists
 
 FOLDER = "sold"  # partition column, as in sold=2024-05
 KEY = list(schemas.SALE_KEY)
 PERIOD = list(schemas.PERIOD)
+MAX_FILES = 100  # of a folder, on average, before a delivery merges them
 ARRIVALS_DDL = "record_id int, employee_id int, sale_date date, product_id int, received_at timestamp, feed_offset bigint"
 LOG_DDL = "step bigint, state string, last_offset bigint, staged string"
 # States of the log: lines being replaced in full, a delivery staged but perhaps not in the table yet, table complete.
@@ -53,10 +54,16 @@ class SalesLines:
     def _read(self, ddl: str, path: str) -> DataFrame:
         return self.spark.read.schema(f"{ddl}, {FOLDER} string").parquet(path)
 
+    def _gathered(self, df: DataFrame) -> DataFrame:
+        """`df` with the rows of a folder brought together; large folders get several tasks and files."""
+        return df.withColumn(FOLDER, F.date_format("sale_date", self.grain)).hint("rebalance", FOLDER).drop(FOLDER)
+
     def _write(self, df: DataFrame, path: str, replace_all: bool = False) -> None:
-        """Overwrites all of `path` or only the folders that `df` has rows for; large folders get several tasks and files."""
-        (df.withColumn(FOLDER, F.date_format("sale_date", self.grain)).hint("rebalance", FOLDER)
-         .write.mode("overwrite").partitionBy(FOLDER)
+        """Overwrites all of `path` or only the folders that `df` has rows for.
+
+        Every task writes a file for each folder that it has rows of, so these should lie together already.
+        """
+        (df.withColumn(FOLDER, F.date_format("sale_date", self.grain)).write.mode("overwrite").partitionBy(FOLDER)
          .option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(path))
 
     def read(self, folders: Column | None = None) -> DataFrame:
@@ -73,7 +80,10 @@ class SalesLines:
 
     def read_stamped(self) -> DataFrame:
         """The lines with received_at and feed_offset, NULL for those of the main export."""
-        return join_null_safe(self.read(), self.arrivals(), KEY, "left").select(*feed_ops.MERGED_COLUMNS)
+        arrivals = self.arrivals()
+        likely, others = split_likely(self.read(), arrivals, KEY)
+        stamped = join_null_safe(likely, arrivals, KEY, "left").select(*feed_ops.MERGED_COLUMNS)
+        return feed_ops.unstamped(others).unionByName(stamped)
 
     def log(self) -> DataFrame:
         return self.spark.read.schema(LOG_DDL).parquet(self.log_dir)
@@ -93,7 +103,7 @@ class SalesLines:
         return latest is not None and latest["state"] != LOADING
 
     def replace(self, lines: DataFrame) -> None:
-        """Starts anew from `lines`, as if no feed line had been applied."""
+        """Starts anew from `lines`, as if no feed line had been applied. Cleaning leaves them together by month."""
         if self.latest():
             self._record(LOADING)
             self._write(self.spark.createDataFrame([], ARRIVALS_DDL), self.arrivals_dir, replace_all=True)
@@ -126,14 +136,16 @@ class SalesLines:
         path = os.path.join(staged, "updates")
         join_null_safe(latest, seen, KEY, "left").where(newer).drop("_seen").write.parquet(path)
         updates = self.spark.read.parquet(path)
-        keys = updates.select(*KEY)
+        keys = updates.select(*KEY, F.lit(True).alias("_new"))
         folders = updates.select(F.date_format("sale_date", self.grain)).distinct().collect()
         touched = is_one_of(FOLDER, [r[0] for r in folders])
         lines, arrivals = self.read(touched), self.arrivals(touched)
         for name, old in (("lines", lines), ("arrivals", arrivals)):
-            kept = join_null_safe(old, keys, KEY, "left_anti")
-            self._write(kept.unionByName(updates.select(*old.columns)), os.path.join(staged, name))
-        replaced = join_null_safe(lines.select(*KEY, *PERIOD), keys, KEY, "left_semi")
+            likely, others = split_likely(old, keys, KEY)
+            kept = join_null_safe(likely, keys, KEY, "left").where("_new IS NULL").drop("_new")
+            self._write(others.unionByName(self._gathered(kept.unionByName(updates.select(*old.columns)))),
+                        os.path.join(staged, name))
+        replaced = join_null_safe(likely_among(lines.select(*KEY, *PERIOD), keys, KEY), keys, KEY)
         (updates.select(*PERIOD).unionByName(replaced.select(*PERIOD)).distinct()
          .write.parquet(os.path.join(staged, "periods")))
 
@@ -145,7 +157,10 @@ class SalesLines:
         if latest["state"] == STAGED:
             for name, ddl, path in (("lines", schemas.CLEAN_TRANSACTIONS_DDL, self.lines_dir),
                                     ("arrivals", ARRIVALS_DDL, self.arrivals_dir)):
-                self._write(self._read(ddl, os.path.join(latest["staged"], name)).drop(FOLDER), path)
+                months = self._read(ddl, os.path.join(latest["staged"], name)).drop(FOLDER)
+                files = months.inputFiles()
+                many = len(files) > MAX_FILES * len({os.path.dirname(f) for f in files})
+                self._write(self._gathered(months) if many else months, path)
             self._record(READY, latest["last_offset"], latest["staged"])
 
     def touched_periods(self, after_step: int) -> list[tuple]:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from storeledger.operators.dedupe import likely_among
+from storeledger import schemas
+from storeledger.operators import cleaning
+from storeledger.operators.dedupe import likely_among, split_likely
 
 
 def test_only_rows_with_a_partner_are_left_to_join(spark):
@@ -15,3 +17,20 @@ def test_only_rows_with_a_partner_are_left_to_join(spark):
     assert kept >= {r.id for r in rows.where("id % 100 = 7").collect()}
     assert len(kept) <= 210
     assert likely_among(rows, others.limit(0), ["a", "b"]).isEmpty()
+
+
+def test_a_split_by_likely_partners_loses_and_repeats_no_row(spark):
+    rows = spark.range(3_000).select(F.when(F.col("id") % 10 != 0, F.col("id")).alias("a"), "id")
+    for others in (rows.where("id < 50").select("a"), rows.limit(0).select("a")):
+        likely, rest = split_likely(rows, others, ["a"])
+        assert sorted(r.id for r in likely.union(rest).collect()) == list(range(3_000))
+        assert rest.join(others, rest["a"].eqNullSafe(others["a"])).isEmpty()
+
+
+def test_sales_lines_are_shuffled_once_and_sorted_only_afterwards(spark):
+    raw = spark.createDataFrame([], schemas.RAW_TRANSACTIONS)
+    lines = spark.createDataFrame(raw.rdd, raw.schema)  # a scan that Spark doesn't know to be empty
+    plan = cleaning.clean_transactions(lines)._jdf.queryExecution().sparkPlan().toString()
+    executed = cleaning.clean_transactions(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and executed.count("Exchange ") == 1
+    assert "Sort" not in executed.split("Exchange ")[1]
