@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from storeledger import schemas
 from storeledger.operators import cleaning
 from storeledger.operators.dedupe import likely_among, split_likely
+from storeledger.plans import reports
 
 
 def test_only_rows_with_a_partner_are_left_to_join(spark):
@@ -34,3 +35,10 @@ def test_sales_lines_are_shuffled_once_and_sorted_only_afterwards(spark):
     executed = cleaning.clean_transactions(lines)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" in plan and executed.count("Exchange ") == 1
     assert "Sort" not in executed.split("Exchange ")[1]
+
+
+def test_reconciliation_cleans_the_sales_lines_once(spark, sf001, monkeypatch):
+    read, cleaned = [], cleaning.clean_transactions
+    monkeypatch.setattr(cleaning, "clean_transactions", lambda raw: read.append(cleaned(raw)) or read[-1])
+    plan = reports.reconcile_totals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(read) == 1 and "raw_pos_transactions" not in plan and "RLIKE(trim(sale_amount" not in plan
