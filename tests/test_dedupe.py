@@ -42,3 +42,8 @@ def test_reconciliation_cleans_the_sales_lines_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(cleaning, "clean_transactions", lambda raw: read.append(cleaned(raw)) or read[-1])
     plan = reports.reconcile_totals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert len(read) == 1 and "raw_pos_transactions" not in plan and "RLIKE(trim(sale_amount" not in plan
+
+
+def test_restated_months_read_stored_lines_and_feed_versions(spark, sf001):
+    plan = reports.restated_employee_months(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE(trim(sale_amount" not in plan
