@@ -81,6 +81,17 @@ def test_lines_with_a_few_changed_words_go(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).where("n_removed > 0").collect()} == {1, 4}
 
 
+def test_a_near_copy_goes_though_earlier_lines_share_all_its_parts(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(900)]
+    line, others = words[:100], words[100:]
+    copy = list(line)
+    copy[10], copy[50], copy[90] = "changed", "in", "places"
+    lines = [line[:60] + others[:40], others[40:80] + line[40:], line, copy]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id bigint, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).where("n_removed > 0").collect()} == {3}
+
+
 def test_near_copies_link_and_empty_texts_link(spark, texts):
     rows = {r.doc_id: r for r in simhash.near_duplicates(spark.createDataFrame(texts, DOCS)).collect()}
     assert rows[101].component_id == 1 and rows[301].component_id == rows[300].component_id
