@@ -114,6 +114,22 @@ def test_language_model_beats_unigrams_and_sums_to_one(spark):
     assert len(scored) == 61 and all(r.score > r.base_score for r in scored if r.n_tokens > 1)
 
 
+def test_rare_words_get_their_class_from_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "FREQUENT_WORDS", 12)
+    rng = random.Random(3)  # made-up words that all end alike; only their neighbours tell the two kinds apart
+    docs = [(i, " ".join(f"the c{rng.randrange(50)}xx t{rng.randrange(50)}xx is" for _ in range(20))) for i in range(60)]
+    model = class_lm.train(spark.createDataFrame(docs, "doc_id bigint, text string"))
+    counts = model.counts.collect()
+    first, second = ({r["class"] for r in counts if r.word[:1] == k and r.word[-2:] == b"xx"} for k in (b"c", b"t"))
+    assert first and second and not first & second
+    asked = [(1, "the c1xx t1xx is"), (2, "the t1xx c1xx is")]
+    scores = {r.doc_id: r.score for r in class_lm.score(spark.createDataFrame(asked, "doc_id bigint, text string"), model).collect()}
+    assert scores[1] > scores[2] + 1
+    for steps in model.steps:  # after each class, the probabilities of all words add up to one
+        total = sum((r.n + 1) * 10 ** steps[r["class"]] for r in counts) + (model.unseen * 10 ** steps).sum()
+        assert total == pytest.approx(1)
+
+
 def test_pieces_restore_every_text(spark, texts):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     odd = [*texts, (900, " ▁ \x00 中文\n\n  x ", "zh")]
